@@ -77,24 +77,39 @@ def user_activity(
     inputs are unioned and grouped once instead of aggregated separately and
     outer-joined, which saves a shuffle.
     """
+    return user_activity_by(listens, page_views, salt, listen_time, view_time)
+
+
+def user_activity_by(
+    listens: DataFrame,
+    page_views: DataFrame,
+    salt: str,
+    listen_time: Column | str = "ingested_at",
+    view_time: Column | str = "ingested_at",
+    extra_keys: Sequence[str] = (),
+) -> DataFrame:
+    """``user_activity`` with additional grouping keys carried by both inputs."""
     lt, vt = _as_col(listen_time), _as_col(view_time)
+    keys = list(extra_keys)
     heard = listens.where(lt.isNotNull()).select(
-        _window(lt), "userId", "song", "duration", F.lit(0).alias("is_view")
+        _window(lt), *keys, "userId", "song", "duration", F.lit(0).alias("is_view")
     )
     viewed = page_views.where(vt.isNotNull()).select(
         _window(vt),
+        *keys,
         "userId",
         F.lit(None).cast("string").alias("song"),
         F.lit(None).cast("double").alias("duration"),
         F.lit(1).alias("is_view"),
     )
-    grouped = heard.unionByName(viewed).groupBy("w", "userId").agg(
+    grouped = heard.unionByName(viewed).groupBy("w", *keys, "userId").agg(
         F.count_distinct("song").alias("songs_played"),
         F.coalesce(F.sum("duration"), F.lit(0.0)).alias("listen_duration"),
         F.sum("is_view").cast("long").alias("page_views"),
     )
     return grouped.select(
         *_bounds(),
+        *keys,
         pseudonym(F.col("userId"), salt).alias("user_pseudo_id"),
         F.col("songs_played").cast("long").alias("songs_played"),
         "listen_duration",
@@ -113,6 +128,13 @@ def song_plays(listens: DataFrame, time_col: Column | str = "ingested_at") -> Da
     )
 
 
+def sum_by_key(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Add measures of rows with equal keys (null matches null); window_end is carried."""
+    return rows.groupBy(*keys).agg(
+        F.max("window_end").alias("window_end"), *[F.sum(m).alias(m) for m in measures]
+    ).select(keys[0], "window_end", *keys[1:], *measures)
+
+
 def additive_merge(delta: DataFrame, existing: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Fold a delta into an existing fact by adding measures on equal keys (null matches null).
 
@@ -121,7 +143,17 @@ def additive_merge(delta: DataFrame, existing: DataFrame, keys: Sequence[str], m
     and one grouping, so both sides share one shuffle on the keys.
     """
     cols = list(keys) + ["window_end"] + list(measures)
-    both = delta.select(*cols).unionByName(existing.select(*[existing[c].cast(delta.schema[c].dataType) for c in cols]))
-    return both.groupBy(*keys).agg(
-        F.max("window_end").alias("window_end"), *[F.sum(m).alias(m) for m in measures]
-    ).select(*cols[:1], "window_end", *cols[1 : len(keys)], *measures)
+    aligned = existing.select(*[existing[c].cast(delta.schema[c].dataType).alias(c) for c in cols])
+    return sum_by_key(delta.select(*cols).unionByName(aligned), keys, measures)
+
+
+def health_ratios(health: DataFrame) -> DataFrame:
+    """Paid-to-free user ratio (null without free users) and error rate in percent."""
+    return health.select(
+        "window_start",
+        "window_end",
+        "paid_users",
+        "free_users",
+        F.try_divide(F.col("paid_users").cast("double"), F.col("free_users").cast("double")).alias("paid_free_ratio"),
+        F.try_divide(F.col("total_errors") * F.lit(100.0), F.col("total_page_views").cast("double")).alias("error_rate"),
+    )

@@ -19,3 +19,12 @@ RUN_CLOCK = dt.datetime(2026, 3, 7, 0, 0, 0, tzinfo=dt.timezone.utc)
 def events(spark: SparkSession, folder: str, topic: Topic) -> DataFrame:
     """Valid events of a topic, each (partition, offset) once, as bronze rows."""
     return valid_events(read_topic(spark, folder, topic), topic, once=True)
+
+
+def classified(spark: SparkSession, folder: str, topic: Topic, *, once: bool = False) -> DataFrame:
+    """Deliveries of a topic with parsed payload and validity flag."""
+    from beatlake.functions.payload import classify
+    from beatlake.operators.ingest import unique_deliveries
+
+    env = read_topic(spark, folder, topic)
+    return classify(unique_deliveries(env) if once else env, topic)

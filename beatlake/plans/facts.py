@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatlake.functions.clocks import epoch_millis
+from beatlake.functions.clocks import epoch_millis, utc_literal
 from beatlake.functions.payload import LISTENS, PAGE_VIEWS
-from beatlake.operators import facts
+from beatlake.operators import dimensions, facts, ranking
 from beatlake.plans.common import SALT, events
+from beatlake.sources.tables import (
+    DIM_SONG_SCHEMA,
+    PLATFORM_HEALTH_SCHEMA,
+    SONG_PLAYS_SCHEMA,
+    USER_ACTIVITY_SCHEMA,
+    read_widened,
+)
 
 
 def platform_health_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,3 +29,95 @@ def platform_health_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Platform health per 5-minute window of event time; events without ts are left out."""
     pv = events(spark, folder, PAGE_VIEWS).withColumn("event_time", epoch_millis(F.col("ts")))
     return facts.platform_health(pv, "event_time")
+
+
+def _time(col: str):
+    return epoch_millis(F.col(col))
+
+
+def user_activity_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-user 5-minute activity recomputed from both topics by arrival time."""
+    return facts.user_activity(events(spark, folder, LISTENS), events(spark, folder, PAGE_VIEWS), SALT)
+
+
+def user_activity_event_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-user 5-minute activity placed by event time; events without ts are left out."""
+    return facts.user_activity(
+        events(spark, folder, LISTENS), events(spark, folder, PAGE_VIEWS), SALT, _time("ts"), _time("ts")
+    )
+
+
+# Arrival instants at which the additive variant cuts the topics into increments.
+SPLIT_CUTS = (
+    dt.datetime(2026, 3, 3, 12, 2, tzinfo=dt.timezone.utc),
+    dt.datetime(2026, 3, 4, 12, 2, tzinfo=dt.timezone.utc),
+)
+
+
+def user_activity_split_additive(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity as repeated additive runs build it: per-increment facts summed per key.
+
+    Each increment is aggregated on its own (an increment tag joins the
+    grouping key), then the increments are added, so a song heard on both
+    sides of a cut inside one window counts twice.
+    """
+    listens = events(spark, folder, LISTENS)
+    views = events(spark, folder, PAGE_VIEWS)
+    part = F.lit(0)
+    for i, cut in enumerate(SPLIT_CUTS, start=1):
+        part = F.when(F.col("ingested_at") >= utc_literal(cut), F.lit(i)).otherwise(part)
+    tagged_l = listens.withColumn("_increment", part)
+    tagged_v = views.withColumn("_increment", part)
+    per_increment = facts.user_activity_by(tagged_l, tagged_v, SALT, extra_keys=["_increment"])
+    return facts.sum_by_key(per_increment, ["window_start", "user_pseudo_id"], facts.ACTIVITY_MEASURES)
+
+
+def song_plays_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays per 5-minute arrival window and song key."""
+    return facts.song_plays(events(spark, folder, LISTENS))
+
+
+def song_plays_event_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays per 5-minute event-time window and song key; listens without ts are left out."""
+    return facts.song_plays(events(spark, folder, LISTENS), _time("ts"))
+
+
+def fact_user_activity_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """This increment's user activity added into the stored fact on equal keys."""
+    prior = read_widened(spark, folder, "user_activity_prior", USER_ACTIVITY_SCHEMA)
+    return facts.additive_merge(
+        user_activity_windows(spark, folder), prior, ["window_start", "user_pseudo_id"], facts.ACTIVITY_MEASURES
+    )
+
+
+def fact_platform_health_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """This increment's platform health added into the stored fact per window."""
+    prior = read_widened(spark, folder, "platform_health_prior", PLATFORM_HEALTH_SCHEMA)
+    return facts.additive_merge(
+        platform_health_windows(spark, folder), prior, ["window_start"], facts.HEALTH_MEASURES
+    )
+
+
+def fact_top_content_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """This increment's song plays added into the stored top-content fact."""
+    prior = read_widened(spark, folder, "song_plays_prior", SONG_PLAYS_SCHEMA)
+    return facts.additive_merge(song_plays_windows(spark, folder), prior, ["window_start", "song_id"], ["play_count"])
+
+
+def health_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    """Paid-to-free ratio and request error rate per 5-minute arrival window."""
+    return facts.health_ratios(platform_health_windows(spark, folder))
+
+
+def trending_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten songs per 5-minute arrival window, named from the song dimension."""
+    listens = events(spark, folder, LISTENS)
+    names = ranking.song_names(
+        read_widened(spark, folder, "dim_song_prior", DIM_SONG_SCHEMA), dimensions.song_catalog(listens)
+    )
+    return ranking.top_songs(facts.song_plays(listens), names, k=10)
+
+
+def song_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Artist-title pairs that share a song key with another pair, with their plays."""
+    return ranking.song_key_collisions(events(spark, folder, LISTENS))
