@@ -89,3 +89,34 @@ def valid_rows(folder: str, table: str, once: bool = False) -> list[dict]:
         if p is not None:
             out.append({**p, "kafka_partition": d["partition"], "kafka_offset": d["offset"], "ingested_at": d["timestamp"]})
     return out
+
+
+import datetime as dt
+import hashlib
+
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def pseudo(user_id, salt="test-salt"):
+    return None if user_id is None else hashlib.sha256(f"{user_id}{salt}".encode()).hexdigest()
+
+
+def song_key(artist, song):
+    return hashlib.md5(f"{artist}||{song}".encode()).hexdigest()
+
+
+def floor_to(t: dt.datetime, seconds: int) -> dt.datetime:
+    us = (t - EPOCH) // dt.timedelta(microseconds=1)
+    step = seconds * 1_000_000
+    return EPOCH + dt.timedelta(microseconds=us - us % step)
+
+
+def from_ms(ms):
+    return None if ms is None else EPOCH + dt.timedelta(milliseconds=ms)
+
+
+def utc(t):
+    """Normalize a datetime read back from Spark (naive, UTC session) to aware UTC."""
+    if t is None:
+        return None
+    return t.replace(tzinfo=dt.timezone.utc) if t.tzinfo is None else t.astimezone(dt.timezone.utc)
