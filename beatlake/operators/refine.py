@@ -30,7 +30,7 @@ def not_yet_refined(increment: DataFrame, silver: DataFrame | None) -> DataFrame
     if silver is None:
         return increment
     done = silver.select("kafka_partition", "kafka_offset")
-    return increment.join(done, ["kafka_partition", "kafka_offset"], "left_anti")
+    return increment.join(done, ["kafka_partition", "kafka_offset"], "left_anti").select(*increment.columns)
 
 
 def refine(
