@@ -66,3 +66,16 @@ def refine_backlog(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Offset lag per consumed topic and partition at the logged refinement position."""
+    log = run_log(spark, folder)
+    parts = []
+    for t in CONSUMED:
+        marker = runlog.resume_marker(log, "bronze", t.name)
+        parts.append(monitoring.consumer_lag(read_topic(spark, folder, t), t.name, marker))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
