@@ -36,15 +36,19 @@ def _bounds() -> list[Column]:
     return [F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")]
 
 
-def platform_health(page_views: DataFrame, time_col: Column | str = "ingested_at") -> DataFrame:
+def platform_health(
+    page_views: DataFrame, time_col: Column | str = "ingested_at", user_col: str = "userId"
+) -> DataFrame:
     """Per window: distinct active, paid and free users; listens, page views and errors.
 
     ``level`` compares exactly (a user may count as both paid and free);
     anonymous rows count in the totals only; null status is no error.
+    ``user_col`` is the raw id on bronze rows or the pseudonym on silver rows
+    (one pseudonym per id, so the distinct counts agree).
     """
     per_user = (
         page_views.where(_as_col(time_col).isNotNull())
-        .groupBy(_window(time_col), F.col("userId"))
+        .groupBy(_window(time_col), F.col(user_col).alias("userId"))
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("page") == "NextSong").alias("listens"),
@@ -83,21 +87,27 @@ def user_activity(
 def user_activity_by(
     listens: DataFrame,
     page_views: DataFrame,
-    salt: str,
+    salt: str | None,
     listen_time: Column | str = "ingested_at",
     view_time: Column | str = "ingested_at",
     extra_keys: Sequence[str] = (),
 ) -> DataFrame:
-    """``user_activity`` with additional grouping keys carried by both inputs."""
+    """``user_activity`` with additional grouping keys carried by both inputs.
+
+    With ``salt`` the inputs are bronze rows keyed by ``userId`` and the
+    pseudonym is computed per group; with ``salt=None`` they are silver rows
+    that already carry ``user_pseudo_id``.
+    """
     lt, vt = _as_col(listen_time), _as_col(view_time)
     keys = list(extra_keys)
+    user = F.col("userId") if salt is not None else F.col("user_pseudo_id").alias("userId")
     heard = listens.where(lt.isNotNull()).select(
-        _window(lt), *keys, "userId", "song", "duration", F.lit(0).alias("is_view")
+        _window(lt), *keys, user, "song", "duration", F.lit(0).alias("is_view")
     )
     viewed = page_views.where(vt.isNotNull()).select(
         _window(vt),
         *keys,
-        "userId",
+        user,
         F.lit(None).cast("string").alias("song"),
         F.lit(None).cast("double").alias("duration"),
         F.lit(1).alias("is_view"),
@@ -110,7 +120,7 @@ def user_activity_by(
     return grouped.select(
         *_bounds(),
         *keys,
-        pseudonym(F.col("userId"), salt).alias("user_pseudo_id"),
+        (pseudonym(F.col("userId"), salt) if salt is not None else F.col("userId")).alias("user_pseudo_id"),
         F.col("songs_played").cast("long").alias("songs_played"),
         "listen_duration",
         "page_views",
