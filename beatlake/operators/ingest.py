@@ -15,11 +15,12 @@ def unique_deliveries(envelope: DataFrame) -> DataFrame:
     """One delivery per (partition, offset).
 
     A broker record is identified by its partition and offset, and a replay
-    repeats the whole record, so any copy stands for all.  This is a hash
-    aggregate on the two keys with map-side combining, so replayed stretches
-    collapse before the shuffle.
+    repeats the whole record (value and broker timestamp included), so the
+    copies are equal rows.  ``distinct`` is a hash aggregate keyed on the
+    columns with map-side combining: no sort, and replayed stretches collapse
+    before the shuffle.
     """
-    return envelope.dropDuplicates(["partition", "offset"])
+    return envelope.distinct()
 
 
 def bronze_rows(
@@ -48,7 +49,18 @@ def dead_letters(classified: DataFrame, topic: Topic) -> DataFrame:
     )
 
 
-def valid_events(envelope: DataFrame, topic: Topic, *, once: bool = True) -> DataFrame:
-    """Bronze rows of a topic's deliveries; ``once`` keeps each (partition, offset) once."""
-    source = unique_deliveries(envelope) if once else envelope
-    return bronze_rows(classify(source, topic), topic)
+def valid_events(
+    envelope: DataFrame, topic: Topic, *, once: bool = True, columns: list[str] | None = None
+) -> DataFrame:
+    """Bronze rows of a topic's deliveries; ``once`` keeps each (partition, offset) once.
+
+    Deliveries are parsed before any shuffle, and only ``columns`` (plus the
+    broker identity) are kept, so deduplication moves narrow typed rows
+    instead of raw JSON text.  Copies of a record parse to equal rows, so a
+    hash ``distinct`` over identity and columns keeps one row per record.
+    """
+    rows = bronze_rows(classify(envelope, topic), topic)
+    if columns is not None:
+        keep = list(dict.fromkeys(["kafka_partition", "kafka_offset", *columns]))
+        rows = rows.select(*keep)
+    return rows.distinct() if once else rows

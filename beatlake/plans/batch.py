@@ -96,4 +96,4 @@ def catch_up_plan(increment: DataFrame, marker: dt.datetime, step: dt.timedelta
 def catch_up_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Five-minute refinement runs from the logged page-view marker until nothing is left."""
     marker = runlog.resume_marker(run_log(spark, folder), "bronze", PAGE_VIEWS.name)
-    return catch_up_plan(events(spark, folder, PAGE_VIEWS), marker)
+    return catch_up_plan(events(spark, folder, PAGE_VIEWS, ["ingested_at"]), marker)

@@ -16,9 +16,13 @@ RUN_ID = "run-0001"
 RUN_CLOCK = dt.datetime(2026, 3, 7, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
-def events(spark: SparkSession, folder: str, topic: Topic) -> DataFrame:
-    """Valid events of a topic, each (partition, offset) once, as bronze rows."""
-    return valid_events(read_topic(spark, folder, topic), topic, once=True)
+def events(spark: SparkSession, folder: str, topic: Topic, columns: list[str] | None = None) -> DataFrame:
+    """Valid events of a topic, each (partition, offset) once, as bronze rows.
+
+    Pass the payload ``columns`` a plan uses so the deduplicating shuffle
+    moves only those (the broker identity is always kept).
+    """
+    return valid_events(read_topic(spark, folder, topic), topic, once=True, columns=columns)
 
 
 def classified(spark: SparkSession, folder: str, topic: Topic, *, once: bool = False) -> DataFrame:

@@ -20,14 +20,21 @@ from beatlake.sources.tables import (
 )
 
 
+# Payload columns each fact reads (the broker identity is always kept).
+HEALTH_FIELDS = ["userId", "level", "page", "status", "ts", "ingested_at"]
+LISTEN_FIELDS = ["userId", "song", "duration", "ts", "ingested_at"]
+VIEW_FIELDS = ["userId", "ts", "ingested_at"]
+SONG_FIELDS = ["artist", "song", "ts", "ingested_at"]
+
+
 def platform_health_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Platform health per 5-minute arrival window, from the page-view topic alone."""
-    return facts.platform_health(events(spark, folder, PAGE_VIEWS))
+    return facts.platform_health(events(spark, folder, PAGE_VIEWS, HEALTH_FIELDS))
 
 
 def platform_health_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Platform health per 5-minute window of event time; events without ts are left out."""
-    pv = events(spark, folder, PAGE_VIEWS).withColumn("event_time", epoch_millis(F.col("ts")))
+    pv = events(spark, folder, PAGE_VIEWS, HEALTH_FIELDS).withColumn("event_time", epoch_millis(F.col("ts")))
     return facts.platform_health(pv, "event_time")
 
 
@@ -37,13 +44,17 @@ def _time(col: str):
 
 def user_activity_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Per-user 5-minute activity recomputed from both topics by arrival time."""
-    return facts.user_activity(events(spark, folder, LISTENS), events(spark, folder, PAGE_VIEWS), SALT)
+    return facts.user_activity(events(spark, folder, LISTENS, LISTEN_FIELDS), events(spark, folder, PAGE_VIEWS, VIEW_FIELDS), SALT)
 
 
 def user_activity_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Per-user 5-minute activity placed by event time; events without ts are left out."""
     return facts.user_activity(
-        events(spark, folder, LISTENS), events(spark, folder, PAGE_VIEWS), SALT, _time("ts"), _time("ts")
+        events(spark, folder, LISTENS, LISTEN_FIELDS),
+        events(spark, folder, PAGE_VIEWS, VIEW_FIELDS),
+        SALT,
+        _time("ts"),
+        _time("ts"),
     )
 
 
@@ -61,8 +72,8 @@ def user_activity_split_additive(spark: SparkSession, folder: str) -> DataFrame:
     grouping key), then the increments are added, so a song heard on both
     sides of a cut inside one window counts twice.
     """
-    listens = events(spark, folder, LISTENS)
-    views = events(spark, folder, PAGE_VIEWS)
+    listens = events(spark, folder, LISTENS, LISTEN_FIELDS)
+    views = events(spark, folder, PAGE_VIEWS, VIEW_FIELDS)
     part = F.lit(0)
     for i, cut in enumerate(SPLIT_CUTS, start=1):
         part = F.when(F.col("ingested_at") >= utc_literal(cut), F.lit(i)).otherwise(part)
@@ -74,12 +85,12 @@ def user_activity_split_additive(spark: SparkSession, folder: str) -> DataFrame:
 
 def song_plays_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Plays per 5-minute arrival window and song key."""
-    return facts.song_plays(events(spark, folder, LISTENS))
+    return facts.song_plays(events(spark, folder, LISTENS, SONG_FIELDS))
 
 
 def song_plays_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Plays per 5-minute event-time window and song key; listens without ts are left out."""
-    return facts.song_plays(events(spark, folder, LISTENS), _time("ts"))
+    return facts.song_plays(events(spark, folder, LISTENS, SONG_FIELDS), _time("ts"))
 
 
 def fact_user_activity_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +122,7 @@ def health_ratios(spark: SparkSession, folder: str) -> DataFrame:
 
 def trending_songs(spark: SparkSession, folder: str) -> DataFrame:
     """Top ten songs per 5-minute arrival window, named from the song dimension."""
-    listens = events(spark, folder, LISTENS)
+    listens = events(spark, folder, LISTENS, SONG_FIELDS + ["duration"])
     names = ranking.song_names(
         read_widened(spark, folder, "dim_song_prior", DIM_SONG_SCHEMA), dimensions.song_catalog(listens)
     )
@@ -120,4 +131,4 @@ def trending_songs(spark: SparkSession, folder: str) -> DataFrame:
 
 def song_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Artist-title pairs that share a song key with another pair, with their plays."""
-    return ranking.song_key_collisions(events(spark, folder, LISTENS))
+    return ranking.song_key_collisions(events(spark, folder, LISTENS, ["artist", "song"]))

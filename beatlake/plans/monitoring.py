@@ -37,7 +37,7 @@ def dlq_rate_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_event_share(spark: SparkSession, folder: str) -> DataFrame:
     """Late and early valid events per topic and arrival date."""
-    return monitoring.late_event_share({t.name: events(spark, folder, t) for t in ALL_TOPICS})
+    return monitoring.late_event_share({t.name: events(spark, folder, t, ["ts", "ingested_at"]) for t in ALL_TOPICS})
 
 
 def ingest_rate_per_minute(spark: SparkSession, folder: str) -> DataFrame:

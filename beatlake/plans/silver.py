@@ -35,7 +35,8 @@ def account_status_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _vault(spark: SparkSession, folder: str, topics: tuple[Topic, ...]) -> DataFrame:
-    candidates = [vault.identity_candidates(events(spark, folder, t), rank) for rank, t in enumerate(topics)]
+    fields = list(vault.VAULT_FIELDS) + ["ts"]
+    candidates = [vault.identity_candidates(events(spark, folder, t, fields), rank) for rank, t in enumerate(topics)]
     return vault.identity_vault(candidates, salt=SALT, as_of=RUN_CLOCK)
 
 
