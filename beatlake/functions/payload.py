@@ -141,7 +141,10 @@ def classify(envelope: DataFrame, topic: Topic, extra: tuple[tuple[str, T.DataTy
     """Attach the parsed payload and a validity flag to each delivery.
 
     Output columns: kafka_partition, kafka_offset, ingested_at, value,
-    ``_payload`` (struct) and ``_valid`` (boolean).
+    ``_payload`` (struct) and ``_valid`` (boolean).  The parsed struct comes
+    out of a one-element ``explode``: a generator output cannot be inlined
+    into later filters, so each value is parsed exactly once even though the
+    validity test and every payload field refer to it.
     """
     text = value_text(F.col("value"))
     parsed = parse_payload(text, topic, extra)
@@ -150,5 +153,5 @@ def classify(envelope: DataFrame, topic: Topic, extra: tuple[tuple[str, T.DataTy
         F.col("offset").alias("kafka_offset"),
         F.col("timestamp").alias("ingested_at"),
         F.col("value"),
-        parsed.alias("_payload"),
+        F.explode(F.array(parsed)).alias("_payload"),
     ).withColumn("_valid", is_valid(value_text(F.col("value")), F.col("_payload")))
