@@ -26,11 +26,11 @@ def sliding_kpis_event_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _one_window(spark: SparkSession, folder: str, as_of: dt.datetime | None) -> DataFrame:
-    fields = kpis.listen_fields(read_topic(spark, folder, LISTENS))
-    end = kpis.latest_window_end(fields, "arrival", as_of)
+    envelope = read_topic(spark, folder, LISTENS)
+    end = kpis.latest_window_end(envelope, as_of)
     if end is None:
-        return kpis.zero_missing(kpis.sliding_kpis(fields, "arrival").limit(0))
-    return kpis.window_at(fields, end, "arrival")
+        return kpis.zero_missing(kpis.sliding_kpis(kpis.listen_fields(envelope), "arrival").limit(0))
+    return kpis.window_at(envelope, end)
 
 
 def latest_kpi_window(spark: SparkSession, folder: str) -> DataFrame:

@@ -102,15 +102,19 @@ def _kpi_fields(folder):
         except (TypeError, ValueError):
             dur = None
         lvl = obj.get("level")
-        out.append({"t": r["timestamp"], "userId": text(obj.get("userId")), "song": text(obj.get("song")),
+        ts = obj.get("ts")
+        event = brute.from_ms(ts) if type(ts) is int and -(2**63) <= ts < 2**63 else None
+        out.append({"event": event, "t": r["timestamp"], "userId": text(obj.get("userId")), "song": text(obj.get("song")),
                     "duration": dur, "level": text(lvl).strip().lower() if lvl is not None else None})
     return out
 
 
-def _sliding(fields):
+def _sliding(fields, clock="t"):
     groups = collections.defaultdict(list)
     for f in fields:
-        last = brute.floor_to(f["t"], 30)
+        if f[clock] is None:
+            continue
+        last = brute.floor_to(f[clock], 30)
         for k in range(10):
             groups[last - dt.timedelta(seconds=30 * k)].append(f)
     out = []
@@ -136,3 +140,9 @@ def test_sliding_kpis_exact_and_latest(spark, folder):
         best = max(done, key=lambda r: r["window_end"])
         best = {**best, "avg_duration": best["avg_duration"] or 0.0}
         assert rows_of(kpis.latest_complete_kpi_window(spark, folder)) == expected([best], df.columns)
+
+
+def test_sliding_kpis_event_time(spark, folder):
+    want = _sliding(_kpi_fields(folder), clock="event")
+    df = kpis.sliding_kpis_event_time(spark, folder)
+    assert rows_of(df) == expected(want, df.columns)
