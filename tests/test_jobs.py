@@ -84,22 +84,32 @@ def test_erasure_removes_only_requested_rows(spark, folder):
 
 
 def test_forget_users_report_matches_layers(spark, folder):
-    report = {r.user_id: r for r in batch_free_report(spark, folder)}
+    import re
+
+    import pyarrow.parquet as pq
+    from beatlake.plans.erasure import forget_users
     from tests import brute
 
-    valid = brute.valid_rows(folder, "listen_topic") + brute.valid_rows(folder, "page_view_topic")
+    requested = {r["user_id"] for r in pq.read_table(os.path.join(folder, "erasure_requests.parquet")).to_pylist()
+                 if r["user_id"] is not None}
+    tables = ("listen_topic", "page_view_topic")
+    valid = [v for t in tables for v in brute.valid_rows(folder, t)]
+    once = {t: brute.valid_rows(folder, t, once=True) for t in tables}
+    dead_texts = [
+        d["value"].decode("utf-8", errors="replace") if d["value"] is not None else None
+        for t in tables for d in brute.deliveries(folder, t) if brute.parse(d["value"], brute.TYPES[t]) is None
+    ]
+    pattern = re.compile(r'"userId":(-?[0-9]+)(?=[^0-9])')
+    report = {r.user_id: r for r in forget_users(spark, folder).collect()}
+    assert set(report) == requested
     for uid, r in report.items():
+        assert r.user_pseudo_id == brute.pseudo(uid)
         assert r.bronze_rows == sum(v["userId"] == uid for v in valid)
-        assert r.silver_rows == len({(v["kafka_partition"], v["kafka_offset"], "x") for v in brute.valid_rows(folder, "listen_topic", once=True) if v["userId"] == uid}) + len({(v["kafka_partition"], v["kafka_offset"]) for v in brute.valid_rows(folder, "page_view_topic", once=True) if v["userId"] == uid})
+        assert r.silver_rows == sum(v["userId"] == uid for t in tables for v in once[t])
+        assert r.dead_letter_rows == sum(1 for x in dead_texts if x is not None and str(uid) in set(pattern.findall(x)))
         assert r.vault_rows == (1 if r.bronze_rows else 0)
 
 
-def batch_free_report(spark, folder):
-    from beatlake.plans.erasure import forget_users
-
-    return forget_users(spark, folder).collect()
-
-
 def test_serving_export_round_trip(spark, folder):
     url = serving.embedded_serving_url()
     report = serving.gold_serving_export(spark, folder, url)
