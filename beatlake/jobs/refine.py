@@ -16,13 +16,14 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatlake.functions.payload import Topic
 from beatlake.jobs.runlog import RunLog
 from beatlake.operators import refine as ops
 from beatlake.operators import runlog
 from beatlake.operators import vault
-from beatlake.sinks.tables import append_partitioned, exists, with_date_partition
+from beatlake.sinks.tables import append_partitioned, exists, read_keyed, upsert_keyed, with_date_partition
 
 BUCKET = "bronze"
 SILVER_DATE = "processed_date"
@@ -45,12 +46,15 @@ def vault_ready(topic: Topic) -> bool:
 def refresh_vault_table(spark: SparkSession, path: str, fresh: DataFrame) -> None:
     """Replace vault rows of the users in ``fresh`` and keep the others.
 
-    The merged vault is checkpointed to the shared checkpoint folder before
-    the table is overwritten, because it is computed from that same table.
+    The vault is hash-bucketed on ``userId``; only the buckets holding this
+    run's users are read, merged and rewritten.
     """
-    existing = spark.read.parquet(path) if exists(spark, path) else None
-    merged = vault.refresh_vault(existing, fresh).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
+    upsert_keyed(spark, path, fresh, "userId", vault.VAULT_SCHEMA, vault.refresh_vault)
+
+
+def read_vault(spark: SparkSession, path: str) -> DataFrame:
+    """The identity vault without its storage bucket column."""
+    return read_keyed(spark, path, vault.VAULT_SCHEMA)
 
 
 def refine_topic(
@@ -64,13 +68,23 @@ def refine_topic(
     salt: str,
     run_id: str,
     as_of: dt.datetime,
+    redelivery_horizon: dt.timedelta | None = None,
 ) -> RefineRun:
-    """Refine one increment of a topic's bronze table into silver and log the run."""
+    """Refine one increment of a topic's bronze table into silver and log the run.
+
+    ``redelivery_horizon`` bounds how far back silver is searched for
+    identities already refined: only silver partitions processed within the
+    horizon before ``as_of`` are read (partition pruning), which keeps the
+    anti-join proportional to recent data.  ``None`` searches all of silver.
+    """
     lower = log.marker(BUCKET, topic.name)
     try:
         increment = ops.latest_per_identity(bronze.where(runlog.between("ingested_at", lower, as_of)))
         if exists(spark, silver_path):
-            increment = ops.not_yet_refined(increment, spark.read.parquet(silver_path))
+            silver = spark.read.parquet(silver_path)
+            if redelivery_horizon is not None:
+                silver = silver.where(F.col(SILVER_DATE) >= F.lit((as_of - redelivery_horizon).date()))
+            increment = ops.not_yet_refined(increment, silver)
         increment = increment.persist()
         upper, n = runlog.increment_stats(increment, "ingested_at")
         if n == 0:

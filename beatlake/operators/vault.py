@@ -11,9 +11,24 @@ from pyspark.sql import functions as F
 from beatlake.functions.clocks import utc_literal
 from beatlake.functions.privacy import pseudonym
 
+from pyspark.sql import types as T
+
 VAULT_FIELDS = ("userId", "firstName", "lastName", "zip", "lon", "lat")
 VAULT_COLUMNS = VAULT_FIELDS + ("user_pseudo_id", "updated_at")
 
+VAULT_SCHEMA = T.StructType(
+    [
+        T.StructField("userId", T.LongType()),
+        T.StructField("firstName", T.StringType()),
+        T.StructField("lastName", T.StringType()),
+        T.StructField("zip", T.StringType()),
+        T.StructField("lon", T.DoubleType()),
+        T.StructField("lat", T.DoubleType()),
+        T.StructField("user_pseudo_id", T.StringType()),
+        T.StructField("updated_at", T.TimestampType()),
+    ]
+)
+
 
 def identity_candidates(bronze: DataFrame, topic_rank: int) -> DataFrame:
     """Vault candidates of one topic's bronze rows, with the ordering that picks the winner.

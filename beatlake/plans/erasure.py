@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatlake.functions.payload import CONSUMED
-from beatlake.jobs.erasure import erase_from_table, erase_from_unpartitioned
-from beatlake.jobs.refine import SILVER_DATE, refine_topic
+from beatlake.jobs.erasure import erase_from_table
+from beatlake.jobs.refine import SILVER_DATE, read_vault, refine_topic
 from beatlake.jobs.runlog import RunLog
 from beatlake.operators import erasure
 from beatlake.plans.bronze import ingest
 from beatlake.plans.common import RUN_CLOCK, RUN_ID, SALT
-from beatlake.sinks.tables import new_run_dir
+from beatlake.sinks.tables import KEY_BUCKET, new_run_dir
 from beatlake.sources.tables import read_table
 from beatlake.streaming.ingest import BATCH_COL, DATE_COL, read_bronze, read_dead_letters
 
@@ -47,7 +47,7 @@ def forget_users(spark: SparkSession, folder: str) -> DataFrame:
     bronze = union([read_bronze(spark, p.bronze, t).select("userId") for t, p, _ in layers])
     dead = union([read_dead_letters(spark, p.dead_letters) for _, p, _ in layers])
     silver = union([spark.read.parquet(s).select("user_pseudo_id") for _, _, s in layers])
-    vault = spark.read.parquet(vault_path).select("userId")
+    vault = read_vault(spark, vault_path).select("userId")
     report = erasure.erasure_report(users, bronze, dead, silver, vault).checkpoint(eager=True)
 
     by_id = users.select(F.col("user_id").alias("userId"))
@@ -57,5 +57,5 @@ def forget_users(spark: SparkSession, folder: str) -> DataFrame:
         erase_from_table(spark, paths.dead_letters, [DATE_COL, BATCH_COL], doomed.checkpoint(eager=True),
                          ["kafka_partition", "kafka_offset"])
         erase_from_table(spark, silver_path, [SILVER_DATE], users.select("user_pseudo_id"), ["user_pseudo_id"])
-    erase_from_unpartitioned(spark, vault_path, by_id, ["userId"])
+    erase_from_table(spark, vault_path, [KEY_BUCKET], by_id, ["userId"])
     return report

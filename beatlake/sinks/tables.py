@@ -64,3 +64,51 @@ def exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists."""
     hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return bool(hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath))
+
+
+KEY_BUCKET = "key_bucket"
+
+
+def key_bucket(key: "F.Column", buckets: int) -> "F.Column":
+    """Stable hash bucket of a key column (xxHash64 modulo ``buckets``)."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def upsert_keyed(
+    spark: SparkSession,
+    path: str,
+    fresh: DataFrame,
+    key: str,
+    schema: T.StructType,
+    merge,
+    buckets: int = 64,
+) -> int:
+    """Merge ``fresh`` rows into a table hash-bucketed on ``key``, rewriting only touched buckets.
+
+    ``merge(stored, fresh)`` returns the new rows of the touched buckets; it
+    must keep every key it receives.  The touched-bucket list is at most
+    ``buckets`` long.  The merged rows are checkpointed to the shared
+    checkpoint folder before the buckets are overwritten, since they are
+    computed from those same files.  Returns the number of rows written.
+    """
+    tagged = fresh.withColumn(KEY_BUCKET, key_bucket(F.col(key), buckets))
+    touched = [r[0] for r in tagged.select(KEY_BUCKET).distinct().collect()]
+    if not touched:
+        return 0
+    stored_schema = T.StructType(schema.fields + [T.StructField(KEY_BUCKET, T.IntegerType())])
+    stored = read_or_empty(spark, path, stored_schema).where(F.col(KEY_BUCKET).isin(touched)).drop(KEY_BUCKET)
+    merged = merge(stored, fresh).select(*schema.fieldNames())
+    merged = merged.withColumn(KEY_BUCKET, key_bucket(F.col(key), buckets)).checkpoint(eager=True)
+    overwrite_partitions(merged, path, [KEY_BUCKET])
+    return merged.count()
+
+
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A hash-bucketed keyed table without its bucket column."""
+    stored_schema = T.StructType(schema.fields + [T.StructField(KEY_BUCKET, T.IntegerType())])
+    return read_or_empty(spark, path, stored_schema).drop(KEY_BUCKET)
+
+
+def seed_keyed(path: str, rows: DataFrame, key: str, buckets: int = 64) -> None:
+    """Store existing rows of a keyed table in its bucketed layout."""
+    overwrite_partitions(rows.withColumn(KEY_BUCKET, key_bucket(F.col(key), buckets)), path, [KEY_BUCKET])

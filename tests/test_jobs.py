@@ -44,7 +44,7 @@ def test_refine_job_is_repeatable_and_logs(spark, folder):
     log = RunLog(spark, os.path.join(run_dir, "log"))
     bronze = bronze_rows(classify(read_topic(spark, folder, LISTENS), LISTENS), LISTENS)
     kw = dict(silver_path=os.path.join(run_dir, "silver"), vault_path=os.path.join(run_dir, "vault"),
-              log=log, salt="test-salt", run_id="run-0001", as_of=CLOCK)
+              log=log, salt="test-salt", run_id="run-0001", as_of=CLOCK, redelivery_horizon=dt.timedelta(days=2))
     first = refine_topic(spark, LISTENS, bronze, **kw)
     second = refine_topic(spark, LISTENS, bronze, **kw)
     assert second.rows == 0
@@ -54,7 +54,9 @@ def test_refine_job_is_repeatable_and_logs(spark, folder):
         silver.refine_listen_silver(spark, folder), ["kafka_partition", "kafka_offset", "user_pseudo_id"])
     logged = log.read().collect()
     assert [r.status for r in logged] == ["SUCCESS"] and logged[0].row_count == first.rows
-    vault = spark.read.parquet(kw["vault_path"])
+    from beatlake.jobs.refine import read_vault
+
+    vault = read_vault(spark, kw["vault_path"])
     assert vault.count() == vault.select("userId").distinct().count()
 
 
@@ -152,3 +154,19 @@ def test_catch_up_runs_cover_everything_after_marker(spark, folder):
     assert sum(r.row_count for r in plan) >= resumed
     for prev, cur in zip(plan, plan[1:]):
         assert cur.min_timestamp == prev.max_timestamp and cur.run_no > prev.run_no
+
+
+def test_redelivery_after_marker_is_not_refined_twice(spark):
+    """The same identity delivered again in a later increment stays one silver row."""
+    run_dir = new_run_dir(spark, "test-redelivery")
+    log = RunLog(spark, os.path.join(run_dir, "log"))
+    t1 = dt.datetime(2026, 3, 3, 10, tzinfo=dt.timezone.utc)
+    t2 = dt.datetime(2026, 3, 4, 10, tzinfo=dt.timezone.utc)
+    schema = "ts long, userId long, zip string, lon double, lat double, kafka_partition int, kafka_offset long, ingested_at timestamp"
+    first = spark.createDataFrame([(1, 7, "12345", 1.0, 2.0, 0, 5, t1)], schema)
+    again = spark.createDataFrame([(1, 7, "12345", 1.0, 2.0, 0, 5, t2)], schema)
+    kw = dict(silver_path=os.path.join(run_dir, "silver"), vault_path=None, log=log, salt="s", run_id="r")
+    refine_topic(spark, LISTENS, first, as_of=t1 + dt.timedelta(hours=1), **kw)
+    second = refine_topic(spark, LISTENS, first.unionByName(again), as_of=t2 + dt.timedelta(hours=1), **kw)
+    assert second.rows == 0
+    assert spark.read.parquet(kw["silver_path"]).count() == 1
