@@ -67,3 +67,15 @@ def test_hand_written_payloads(spark):
     assert dead.raw_value == '{"city": "��"}'
     zips = bronze_rows(classify(env, PAGE_VIEWS), PAGE_VIEWS).where(F.col("kafka_offset") == 0).first()
     assert zips.zip == "2896"
+
+
+def test_dead_letter_raw_text(spark, folder):
+    for topic in ALL_TOPICS:
+        want = []
+        for d in brute.deliveries(folder, topic.table):
+            if brute.parse(d["value"], brute.TYPES[topic.table]) is None:
+                raw = None if d["value"] is None else d["value"].decode("utf-8", errors="replace")
+                want.append({"topic": topic.name, "kafka_partition": d["partition"], "kafka_offset": d["offset"],
+                             "ingested_at": d["timestamp"], "raw_value": raw})
+        df = dead_letters(classify(read_topic(spark, folder, topic), topic), topic)
+        assert rows_of(df) == expected(want, df.columns)

@@ -162,3 +162,26 @@ def test_plan_history(spark, folder):
                          "end_ts": brute.from_ms(nxt), "is_current": nxt is None, "listen_count": v["listen_count"]})
     df = gold.user_plan_history(spark, folder)
     assert rows_of(df) == expected(want, df.columns)
+
+
+def test_dim_user_daily_runs(spark, folder):
+    prior = pq.read_table(os.path.join(folder, "dim_user_prior.parquet")).to_pylist()
+    rows = brute.valid_rows(folder, "listen_topic", once=True)
+    days = sorted({r["ingested_at"].date() for r in rows})
+    dim = [dict(r) for r in prior]
+    day = days[0]
+    while day <= days[-1]:
+        best = {}
+        for r in rows:
+            if r["ingested_at"].date() != day or r["userId"] is None:
+                continue
+            order = (r["ts"] is not None, r["ts"] or 0, r["kafka_partition"], r["kafka_offset"])
+            if r["userId"] not in best or order > best[r["userId"]][0]:
+                best[r["userId"]] = (order, r)
+        updates = {brute.pseudo(u): {"level": r["level"], "zip": None if r["zip"] is None else r["zip"][:3] + "**",
+                                     "gender": r["gender"]} for u, (_, r) in best.items()}
+        end = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
+        dim = _scd2(dim, updates, end)
+        day += dt.timedelta(days=1)
+    df = gold.dim_user_daily_runs(spark, folder)
+    assert rows_of(df) == expected(dim, df.columns)
