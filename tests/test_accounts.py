@@ -1,7 +1,6 @@
 """Account queries against plain-Python recomputation."""
 
 import collections
-import datetime as dt
 
 from beatlake.plans import accounts
 from tests import brute

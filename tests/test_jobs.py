@@ -163,6 +163,7 @@ def test_redelivery_after_marker_is_not_refined_twice(spark):
     t1 = dt.datetime(2026, 3, 3, 10, tzinfo=dt.timezone.utc)
     t2 = dt.datetime(2026, 3, 4, 10, tzinfo=dt.timezone.utc)
     schema = "ts long, userId long, zip string, lon double, lat double, kafka_partition int, kafka_offset long, ingested_at timestamp"
+    # A made-up listen, delivered once and then again a day later.
     first = spark.createDataFrame([(1, 7, "12345", 1.0, 2.0, 0, 5, t1)], schema)
     again = spark.createDataFrame([(1, 7, "12345", 1.0, 2.0, 0, 5, t2)], schema)
     kw = dict(silver_path=os.path.join(run_dir, "silver"), vault_path=None, log=log, salt="s", run_id="r")
