@@ -19,14 +19,14 @@ from beatlake.sources.tables import read_table
 from beatlake.streaming.ingest import BATCH_COL, DATE_COL, read_bronze, read_dead_letters
 
 
-def forget_users(spark: SparkSession, folder: str) -> DataFrame:
+def forget_users(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Rows each layer held for each requested user, after erasing them from every layer.
 
     Bronze and dead letters come from the streaming ingest, silver and the
     vault from the refinement job, all in a fresh run folder.  The report is
     checkpointed before the erasure so it shows what was removed.
     """
-    run_dir = new_run_dir(spark, "forget")
+    run_dir = run_dir or new_run_dir(spark, "forget")
     log = RunLog(spark, os.path.join(run_dir, "run_history"))
     vault_path = os.path.join(run_dir, "silver", "pii_mapping")
     layers = []

@@ -171,3 +171,55 @@ def test_redelivery_after_marker_is_not_refined_twice(spark):
     second = refine_topic(spark, LISTENS, first.unionByName(again), as_of=t2 + dt.timedelta(hours=1), **kw)
     assert second.rows == 0
     assert spark.read.parquet(kw["silver_path"]).count() == 1
+
+
+def test_ingest_restart_from_checkpoint_adds_nothing(spark, folder):
+    run_dir = new_run_dir(spark, "test-restart")
+    paths = bronze_plans.ingest(spark, folder, LISTENS, run_dir)
+    first = read_bronze(spark, paths.bronze, LISTENS).count()
+    again = bronze_plans.ingest(spark, folder, LISTENS, run_dir)
+    assert again == paths
+    assert read_bronze(spark, paths.bronze, LISTENS).count() == first
+    assert read_dead_letters(spark, paths.dead_letters).count() == dead_letters(
+        classify(read_topic(spark, folder, LISTENS), LISTENS), LISTENS).count()
+
+
+def test_live_kpis_restart_from_checkpoint(spark, folder):
+    from beatlake.sources.topics import topic_stream
+    from beatlake.streaming.kpis import KpiPaths, final_windows, start_live_kpis
+
+    paths = KpiPaths.under(new_run_dir(spark, "test-live-restart"))
+    for _ in range(2):
+        start_live_kpis(topic_stream(spark, folder, LISTENS), paths, trigger_seconds=None).awaitTermination()
+    assert rows_of(final_windows(spark, paths)) == rows_of(live.live_listen_kpis(spark, folder))
+
+
+def test_forget_users_leaves_no_rows(spark, folder):
+    import pyarrow.parquet as pq
+
+    from beatlake.functions.privacy import pseudonym
+    from beatlake.jobs.refine import read_vault
+    from beatlake.operators.erasure import dead_letter_user_ids
+    from beatlake.plans.erasure import forget_users
+
+    run_dir = new_run_dir(spark, "test-forget")
+    report = forget_users(spark, folder, run_dir=run_dir).collect()
+    ids = [r["user_id"] for r in pq.read_table(os.path.join(folder, "erasure_requests.parquet")).to_pylist()
+           if r["user_id"] is not None]
+    texts = [str(i) for i in ids]
+    for topic in (LISTENS, PAGE_VIEWS):
+        bronze = read_bronze(spark, os.path.join(run_dir, "bronze", topic.name), topic)
+        assert bronze.where(F.col("userId").isin(ids)).count() == 0
+        dead = read_dead_letters(spark, os.path.join(run_dir, "bronze", f"dlq_{topic.name}"))
+        named = dead.select(F.explode(dead_letter_user_ids(dead)).alias("t"))
+        assert named.where(F.col("t").isin(texts)).count() == 0
+        silver_rows = spark.read.parquet(os.path.join(run_dir, "silver", topic.name))
+        pseudos = [r.p for r in spark.createDataFrame([(i,) for i in ids], "u long").select(
+            pseudonym(F.col("u"), "test-salt").alias("p")).collect()]
+        assert silver_rows.where(F.col("user_pseudo_id").isin(pseudos)).count() == 0
+    vault = read_vault(spark, os.path.join(run_dir, "silver", "pii_mapping"))
+    assert vault.where(F.col("userId").isin(ids)).count() == 0
+    before = sum(r.bronze_rows for r in report)
+    total_valid = sum(bronze_rows(classify(read_topic(spark, folder, t), t), t).count() for t in (LISTENS, PAGE_VIEWS))
+    after = sum(read_bronze(spark, os.path.join(run_dir, "bronze", t.name), t).count() for t in (LISTENS, PAGE_VIEWS))
+    assert after == total_valid - before
