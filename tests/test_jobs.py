@@ -223,3 +223,21 @@ def test_forget_users_leaves_no_rows(spark, folder):
     total_valid = sum(bronze_rows(classify(read_topic(spark, folder, t), t), t).count() for t in (LISTENS, PAGE_VIEWS))
     after = sum(read_bronze(spark, os.path.join(run_dir, "bronze", t.name), t).count() for t in (LISTENS, PAGE_VIEWS))
     assert after == total_valid - before
+
+
+def test_widened_schema_keeps_earlier_rows_readable(spark):
+    """A batch written before the schema gained appVersion reads it as null; later batches carry it."""
+    from beatlake.plans.bronze import APP_VERSION
+
+    run_dir = new_run_dir(spark, "test-widen")
+    paths = BronzePaths(*(os.path.join(run_dir, p) for p in ("bronze", "dlq", "ckpt")))
+    t = dt.datetime(2026, 3, 2, 1, tzinfo=dt.timezone.utc)
+    # Made-up page-view payloads, before and after the client started sending appVersion.
+    env = "partition int, offset long, timestamp timestamp, value binary"
+    old = spark.createDataFrame([(0, 1, t, bytearray(b'{"ts": 1, "appVersion": "1.0"}'))], env)
+    new = spark.createDataFrame([(0, 2, t, bytearray(b'{"ts": 2, "appVersion": "2.0"}'))], env)
+    write_batch(old, 0, PAGE_VIEWS, paths)
+    write_batch(new, 1, PAGE_VIEWS, paths, APP_VERSION)
+    rows = {r.kafka_offset: r.appVersion for r in read_bronze(spark, paths.bronze, PAGE_VIEWS, APP_VERSION).collect()}
+    assert rows == {1: None, 2: "2.0"}
+    assert read_bronze(spark, paths.bronze, PAGE_VIEWS).count() == 2
