@@ -43,3 +43,29 @@ def song_key_collisions(listens: DataFrame) -> DataFrame:
     return pairs.join(shared.select("song_id"), "song_id", "left_semi").select(
         "song_id", F.col("artist").alias("artist_name"), F.col("song").alias("song_name"), "plays"
     )
+
+
+def top_artists_daily(listens: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` artists per UTC event date by plays (ties by artist), with distinct listeners.
+
+    Two levels: per (date, artist, user) first, which combines map-side and
+    bounds a hit artist to its listeners, then per (date, artist).  The rank
+    filter is planned as a window group limit before and after the shuffle.
+    """
+    from beatlake.functions.clocks import epoch_millis, utc_date
+
+    per_listener = (
+        listens.where(F.col("artist").isNotNull() & F.col("ts").isNotNull())
+        .groupBy(utc_date(epoch_millis(F.col("ts"))).alias("event_date"), "artist", "userId")
+        .agg(F.count(F.lit(1)).alias("plays"))
+    )
+    per_artist = per_listener.groupBy("event_date", "artist").agg(
+        F.sum("plays").cast("long").alias("plays"), F.count("userId").alias("listeners")
+    )
+    w = Window.partitionBy("event_date").orderBy(F.col("plays").desc(), F.col("artist").asc())
+    return (
+        per_artist.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= k)
+        .select("event_date", F.col("rank").cast("int").alias("rank"), F.col("artist").alias("artist_name"),
+                "plays", "listeners")
+    )

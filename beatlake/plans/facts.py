@@ -132,3 +132,8 @@ def trending_songs(spark: SparkSession, folder: str) -> DataFrame:
 def song_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Artist-title pairs that share a song key with another pair, with their plays."""
     return ranking.song_key_collisions(events(spark, folder, LISTENS, ["artist", "song"]))
+
+
+def top_artists_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten most played artists per UTC event date, with their distinct listeners."""
+    return ranking.top_artists_daily(events(spark, folder, LISTENS, ["artist", "userId", "ts"]), k=10)
