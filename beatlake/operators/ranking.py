@@ -8,22 +8,30 @@ from pyspark.sql import functions as F
 from beatlake.functions.keys import song_id
 
 
-def top_songs(plays: DataFrame, names: DataFrame, k: int = 10) -> DataFrame:
-    """Top ``k`` songs of each window by plays (ties by song_id), with names.
+def rank_songs(plays: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most played songs of each window (ties by song_id), ranked from 1.
 
     The rank filter is planned as a window group limit, applied before the
     shuffle as well as after it, so only k rows per window and input
-    partition move.  Names come from ``names`` (song_id, song_name,
-    artist_name), joined to the k rows per window only.
+    partition move.
     """
     w = Window.partitionBy("window_start").orderBy(F.col("play_count").desc(), F.col("song_id").asc())
-    ranked = plays.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return plays.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
+def name_ranked(ranked: DataFrame, names: DataFrame) -> DataFrame:
+    """Ranked songs with song and artist names (song_id, song_name, artist_name)."""
     return ranked.join(names.select("song_id", "song_name", "artist_name"), "song_id", "left").select(
         "window_start", "window_end", F.col("rank").cast("int").alias("rank"), "song_id", "song_name", "artist_name",
         F.col("play_count").cast("long").alias("play_count"),
     )
 
 
+def top_songs(plays: DataFrame, names: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` songs of each window by plays (ties by song_id), with names."""
+    return name_ranked(rank_songs(plays, k), names)
+
+
 def song_names(dimension: DataFrame, catalog: DataFrame) -> DataFrame:
     """Names from the dimension where it holds the key, else from the catalogue."""
     extra = catalog.join(dimension.select("song_id"), "song_id", "left_anti")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatlake.functions.clocks import epoch_millis, utc_literal
+from beatlake.functions.keys import song_id
 from beatlake.functions.payload import LISTENS, PAGE_VIEWS
 from beatlake.operators import dimensions, facts, ranking
 from beatlake.plans.common import SALT, events
@@ -121,12 +122,19 @@ def health_ratios(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trending_songs(spark: SparkSession, folder: str) -> DataFrame:
-    """Top ten songs per 5-minute arrival window, named from the song dimension."""
+    """Top ten songs per 5-minute arrival window, named from the song dimension.
+
+    Songs the dimension lacks are named from their first play; that lookup
+    runs only for ranked songs missing from the dimension (a semi-join on
+    the short list of ranked keys), not for the whole catalogue.
+    """
     listens = events(spark, folder, LISTENS, SONG_FIELDS + ["duration"])
-    names = ranking.song_names(
-        read_widened(spark, folder, "dim_song_prior", DIM_SONG_SCHEMA), dimensions.song_catalog(listens)
-    )
-    return ranking.top_songs(facts.song_plays(listens), names, k=10)
+    dim = read_widened(spark, folder, "dim_song_prior", DIM_SONG_SCHEMA)
+    ranked = ranking.rank_songs(facts.song_plays(listens), k=10)
+    missing = ranked.select("song_id").distinct().join(dim.select("song_id"), "song_id", "left_anti")
+    keyed = listens.withColumn("song_id", song_id(F.col("artist"), F.col("song")))
+    first_plays = dimensions.song_catalog(keyed.join(missing, "song_id", "left_semi").drop("song_id"))
+    return ranking.name_ranked(ranked, ranking.song_names(dim, first_plays))
 
 
 def song_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
