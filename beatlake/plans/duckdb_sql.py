@@ -198,3 +198,52 @@ BY_QUERY = {
     "batch_resume_markers": RESUME_MARKERS,
     "song_id_collisions": SHARED_SONG_KEYS,
 }
+
+
+def _vault(topics: tuple[Topic, ...]) -> str:
+    parts = " UNION ALL ".join(
+        f"""SELECT "userId", "firstName", "lastName", "zip", "lon", "lat",
+                   ("ts" IS NOT NULL, coalesce("ts", 0), kafka_partition, kafka_offset, {rank}) AS ord
+            FROM {valid_once_sql(t)} WHERE "userId" IS NOT NULL"""
+        for rank, t in enumerate(topics)
+    )
+    return f"""
+    SELECT "userId", v.firstName AS "firstName", v.lastName AS "lastName", v.zip AS "zip", v.lon AS "lon", v.lat AS "lat",
+           sha256(CAST("userId" AS VARCHAR) || 'test-salt') AS user_pseudo_id,
+           TIMESTAMPTZ '2026-03-07 00:00:00+00' AS updated_at
+    FROM (SELECT "userId", arg_max({{'firstName': "firstName", 'lastName': "lastName", 'zip': "zip", 'lon': "lon", 'lat': "lat"}}, ord) AS v
+          FROM ({parts}) GROUP BY "userId")"""
+
+
+IDENTITY_VAULT_CONSUMED_TOPICS = _vault((PAGE_VIEWS, LISTENS))
+IDENTITY_VAULT_ALL_TOPICS = _vault((PAGE_VIEWS, LISTENS, LOGINS, STATUS_CHANGES))
+
+SONG_CATALOG_FIRST_PLAYS = f"""
+    SELECT song_id, v.song AS song_name, v.artist AS artist_name, v.duration AS song_duration
+    FROM (SELECT md5("artist" || '||' || "song") AS song_id,
+                 arg_min({{'song': "song", 'artist': "artist", 'duration': "duration"}},
+                         ("ts" IS NULL, coalesce("ts", 0), kafka_partition, kafka_offset)) AS v
+          FROM {valid_once_sql(LISTENS)} WHERE "artist" IS NOT NULL AND "song" IS NOT NULL GROUP BY 1)"""
+
+SONG_DIMENSION_WITH_NEW_SONGS = f"""
+    SELECT song_id, song_name, artist_name, song_duration FROM dim_song_prior
+    UNION ALL
+    SELECT c.* FROM ({SONG_CATALOG_FIRST_PLAYS}) c WHERE c.song_id NOT IN (SELECT song_id FROM dim_song_prior)"""
+
+REFINED_TOPIC_QUALITY = " UNION ALL ".join(
+    f"""SELECT '{t.name}' AS topic, count(*) AS row_count, count(*) FILTER (WHERE "userId" IS NULL) AS null_pseudo_rows,
+               CASE WHEN count(*) = 0 THEN NULL ELSE 100.0 * count(*) FILTER (WHERE "userId" IS NULL) / count(*) END AS null_pct,
+               coalesce(count(*) >= 1 AND 100.0 * count(*) FILTER (WHERE "userId" IS NULL) / nullif(count(*), 0) <= 10, FALSE) AS passed
+        FROM {valid_once_sql(t)}"""
+    for t in (LISTENS, PAGE_VIEWS)
+)
+
+BY_QUERY.update(
+    {
+        "pii_vault_refresh": IDENTITY_VAULT_CONSUMED_TOPICS,
+        "pii_vault_all_topics": IDENTITY_VAULT_ALL_TOPICS,
+        "song_catalog_from_listens": SONG_CATALOG_FIRST_PLAYS,
+        "dim_song_upsert": SONG_DIMENSION_WITH_NEW_SONGS,
+        "quality_gate": REFINED_TOPIC_QUALITY,
+    }
+)
