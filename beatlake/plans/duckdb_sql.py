@@ -247,3 +247,71 @@ BY_QUERY.update(
         "quality_gate": REFINED_TOPIC_QUALITY,
     }
 )
+
+
+TOP_TEN_SONGS_PER_WINDOW = f"""
+    SELECT r.window_start, r.window_end, CAST(r.rank AS INTEGER) AS rank, r.song_id,
+           coalesce(d.song_name, c.song_name) AS song_name, coalesce(d.artist_name, c.artist_name) AS artist_name,
+           r.play_count
+    FROM (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY play_count DESC, song_id) AS rank
+          FROM ({SONG_PLAYS_BY_ARRIVAL_WINDOW})) r
+    LEFT JOIN dim_song_prior d ON d.song_id = r.song_id
+    LEFT JOIN ({SONG_CATALOG_FIRST_PLAYS}) c ON c.song_id = r.song_id
+    WHERE r.rank <= 10"""
+
+PLAN_PERIODS = f"""
+    WITH l AS (
+        SELECT sha256(CAST("userId" AS VARCHAR) || 'test-salt') AS user_pseudo_id, lower(trim("level")) AS level,
+               "ts", kafka_partition, kafka_offset
+        FROM {valid_once_sql(LISTENS)}
+        WHERE "userId" IS NOT NULL AND "ts" IS NOT NULL AND lower(trim("level")) IN ('free', 'paid')),
+    f AS (
+        SELECT *, CASE WHEN lag(level) OVER w IS DISTINCT FROM level THEN 1 ELSE 0 END AS new_run
+        FROM l WINDOW w AS (PARTITION BY user_pseudo_id ORDER BY "ts", kafka_partition, kafka_offset)),
+    g AS (
+        SELECT *, sum(new_run) OVER (PARTITION BY user_pseudo_id ORDER BY "ts", kafka_partition, kafka_offset
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS version FROM f),
+    v AS (
+        SELECT user_pseudo_id, version, any_value(level) AS level, min("ts") AS start_ms, count(*) AS listen_count
+        FROM g GROUP BY user_pseudo_id, version)
+    SELECT user_pseudo_id, level, make_timestamp(start_ms * 1000) AS start_ts,
+           make_timestamp(lead(start_ms) OVER (PARTITION BY user_pseudo_id ORDER BY version) * 1000) AS end_ts,
+           lead(start_ms) OVER (PARTITION BY user_pseudo_id ORDER BY version) IS NULL AS is_current,
+           listen_count
+    FROM v"""
+
+
+def _kpi_fields() -> str:
+    obj = "coalesce(try(json_valid(txt)) AND try(json_type(txt)) = 'OBJECT', FALSE)"
+
+    def field(name: str) -> str:
+        return f"CASE WHEN {obj} THEN try(json_extract_string(txt, '$.{name}')) END"
+
+    return f"""
+    (SELECT "timestamp" AS arrival, {field('userId')} AS userId, {field('song')} AS song,
+            TRY_CAST({field('duration')} AS DOUBLE) AS duration, lower(trim({field('level')})) AS level
+     FROM (SELECT *, try(decode(value)) AS txt FROM {LISTENS.table}))"""
+
+
+SLIDING_LISTEN_KPIS_EXACT = f"""
+    SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end,
+           count(DISTINCT userId) AS active_user, avg(duration) AS avg_duration,
+           100.0 * count(*) FILTER (WHERE level = 'paid') / count(*) AS paid_users_ratio,
+           count(DISTINCT song) AS total_songs
+    FROM (SELECT *, {_bucket('arrival', 30)} - INTERVAL (30 * k) SECOND AS window_start
+          FROM {_kpi_fields()}, range(10) t(k))
+    GROUP BY window_start"""
+
+LATEST_LISTEN_KPI_WINDOW = f"""
+    SELECT window_start, window_end, active_user, coalesce(avg_duration, 0) AS avg_duration,
+           coalesce(paid_users_ratio, 0) AS paid_users_ratio, total_songs
+    FROM ({SLIDING_LISTEN_KPIS_EXACT}) ORDER BY window_end DESC LIMIT 1"""
+
+BY_QUERY.update(
+    {
+        "trending_songs": TOP_TEN_SONGS_PER_WINDOW,
+        "user_plan_history": PLAN_PERIODS,
+        "sliding_kpis_exact": SLIDING_LISTEN_KPIS_EXACT,
+        "latest_kpi_window": LATEST_LISTEN_KPI_WINDOW,
+    }
+)
