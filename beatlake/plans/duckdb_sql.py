@@ -315,3 +315,63 @@ BY_QUERY.update(
         "latest_kpi_window": LATEST_LISTEN_KPI_WINDOW,
     }
 )
+
+
+def _activity(ts_expr: str) -> str:
+    listens = f"(SELECT *, {ts_expr} AS t FROM {valid_once_sql(LISTENS)})"
+    views = f"(SELECT *, {ts_expr} AS t FROM {valid_once_sql(PAGE_VIEWS)})"
+    return f"""
+    SELECT {_bucket('t', 300)} AS window_start, {_bucket('t', 300)} + INTERVAL 5 MINUTE AS window_end,
+           sha256(CAST("userId" AS VARCHAR) || 'test-salt') AS user_pseudo_id,
+           count(DISTINCT "song") FILTER (WHERE is_view = 0) AS songs_played,
+           coalesce(sum("duration") FILTER (WHERE is_view = 0), 0.0) AS listen_duration,
+           count(*) FILTER (WHERE is_view = 1) AS page_views
+    FROM (SELECT t, "userId", "song", "duration", 0 AS is_view FROM {listens} WHERE t IS NOT NULL
+          UNION ALL SELECT t, "userId", NULL, NULL, 1 FROM {views} WHERE t IS NOT NULL)
+    GROUP BY 1, 2, 3"""
+
+
+USER_ACTIVITY_BY_EVENT_WINDOW = _activity("make_timestamp(\"ts\" * 1000)")
+
+USER_ACTIVITY_ADDED_TO_STORED = f"""
+    SELECT window_start, max(window_end) AS window_end, user_pseudo_id, sum(songs_played) AS songs_played,
+           sum(listen_duration) AS listen_duration, sum(page_views) AS page_views
+    FROM (SELECT * FROM ({USER_ACTIVITY_BY_ARRIVAL_WINDOW})
+          UNION ALL SELECT window_start, window_end, user_pseudo_id, CAST(songs_played AS BIGINT), listen_duration,
+                           CAST(page_views AS BIGINT) FROM user_activity_prior)
+    GROUP BY window_start, user_pseudo_id"""
+
+PLATFORM_HEALTH_ADDED_TO_STORED = f"""
+    SELECT window_start, max(window_end) AS window_end, sum(active_users) AS active_users, sum(paid_users) AS paid_users,
+           sum(free_users) AS free_users, sum(total_listens) AS total_listens,
+           sum(total_page_views) AS total_page_views, sum(total_errors) AS total_errors
+    FROM (SELECT * FROM ({PLATFORM_HEALTH_BY_ARRIVAL_WINDOW})
+          UNION ALL SELECT window_start, window_end, CAST(active_users AS BIGINT), CAST(paid_users AS BIGINT),
+                           CAST(free_users AS BIGINT), CAST(total_listens AS BIGINT), CAST(total_page_views AS BIGINT),
+                           CAST(total_errors AS BIGINT) FROM platform_health_prior)
+    GROUP BY window_start"""
+
+LATEST_COMPLETE_LISTEN_KPI_WINDOW = f"""
+    SELECT window_start, window_end, active_user, coalesce(avg_duration, 0) AS avg_duration,
+           coalesce(paid_users_ratio, 0) AS paid_users_ratio, total_songs
+    FROM ({SLIDING_LISTEN_KPIS_EXACT}) WHERE window_end <= TIMESTAMPTZ '2026-03-05 12:00:00+00'
+    ORDER BY window_end DESC LIMIT 1"""
+
+SESSIONS = f"""
+    SELECT sha256(CAST("userId" AS VARCHAR) || 'test-salt') AS user_pseudo_id, "sessionId",
+           make_timestamp(min("ts") * 1000) AS session_start, make_timestamp(max("ts") * 1000) AS session_end,
+           (max("ts") - min("ts")) / 1000.0 AS duration_seconds, count(*) AS page_views,
+           count(*) FILTER (WHERE "page" = 'NextSong') AS songs_started,
+           count(*) FILTER (WHERE "status" >= 400) AS errors
+    FROM {valid_once_sql(PAGE_VIEWS)} WHERE "sessionId" IS NOT NULL AND "ts" IS NOT NULL
+    GROUP BY "userId", "sessionId\""""
+
+BY_QUERY.update(
+    {
+        "user_activity_event_time": USER_ACTIVITY_BY_EVENT_WINDOW,
+        "fact_user_activity_merge": USER_ACTIVITY_ADDED_TO_STORED,
+        "fact_platform_health_merge": PLATFORM_HEALTH_ADDED_TO_STORED,
+        "latest_complete_kpi_window": LATEST_COMPLETE_LISTEN_KPI_WINDOW,
+        "session_summary": SESSIONS,
+    }
+)
