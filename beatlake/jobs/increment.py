@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from beatlake.functions.payload import CONSUMED, LISTENS, PAGE_VIEWS, Topic
 from beatlake.jobs import gold
@@ -27,7 +28,8 @@ from beatlake.jobs.refine import read_silver, refine_topic
 from beatlake.jobs.runlog import RunLog
 from beatlake.operators import monitoring
 from beatlake.sinks.tables import exists
-from beatlake.streaming.ingest import read_bronze, read_dead_letters
+from beatlake.streaming.ingest import BronzePaths, read_bronze, read_dead_letters
+from beatlake.streaming.ingest import start_ingest as start_topic_ingest
 
 
 class GateFailed(RuntimeError):
@@ -64,6 +66,21 @@ class Lake:
     def run_log(self) -> str:
         return os.path.join(self.root, "metadata", "job_run_history")
 
+    def ingest_paths(self, topic: Topic) -> BronzePaths:
+        return BronzePaths(
+            self.bronze(topic), self.dead_letters(topic), os.path.join(self.root, "checkpoints", f"bronze_{topic.name}")
+        )
+
+
+def start_ingest(
+    lake: Lake, streams: dict[Topic, DataFrame], *, trigger_seconds: int | None = 10
+) -> list[StreamingQuery]:
+    """Start one checkpointed bronze ingest per topic stream into the lake's bronze and dead-letter tables."""
+    return [
+        start_topic_ingest(stream, topic, lake.ingest_paths(topic), trigger_seconds=trigger_seconds)
+        for topic, stream in streams.items()
+    ]
+
 
 def deliveries(spark: SparkSession, lake: Lake, topic: Topic) -> DataFrame:
     """Arrival time and validity of every stored delivery of a topic (bronze and dead letters)."""

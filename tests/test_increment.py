@@ -6,8 +6,8 @@ import pytest
 
 from beatlake.functions.payload import CONSUMED, LISTENS
 from beatlake.jobs import gold
-from beatlake.jobs.increment import GateFailed, Lake, run_increment
-from beatlake.plans import bronze as bronze_plans
+from beatlake.jobs.increment import GateFailed, Lake, run_increment, start_ingest
+from beatlake.sources.topics import topic_stream
 from beatlake.plans import facts as fact_plans
 from beatlake.sinks.tables import exists, new_run_dir
 from beatlake.sources.tables import SONG_PLAYS_SCHEMA
@@ -18,8 +18,9 @@ UTC = dt.timezone.utc
 
 def _lake(spark, folder):
     lake = Lake(new_run_dir(spark, "test-lake"))
-    for topic in CONSUMED:
-        bronze_plans.ingest(spark, folder, topic, lake.root)
+    streams = {t: topic_stream(spark, folder, t) for t in CONSUMED}
+    for query in start_ingest(lake, streams, trigger_seconds=None):
+        query.awaitTermination()
     return lake
 
 
