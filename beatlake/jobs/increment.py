@@ -33,11 +33,11 @@ from beatlake.streaming.ingest import start_ingest as start_topic_ingest
 
 
 class GateFailed(RuntimeError):
-    """A gate found a problem; ``verdicts`` holds the rows that failed."""
+    """A gate found a problem; ``failures`` holds the rows that failed."""
 
-    def __init__(self, gate: str, verdicts: list):
-        super().__init__(f"{gate} failed for: " + ", ".join(str(v["topic"]) for v in verdicts))
-        self.verdicts = verdicts
+    def __init__(self, gate: str, failures: list):
+        super().__init__(f"{gate} failed for: " + ", ".join(str(v["topic"]) for v in failures))
+        self.failures = failures
 
 
 @dataclass(frozen=True)
@@ -89,9 +89,9 @@ def deliveries(spark: SparkSession, lake: Lake, topic: Topic) -> DataFrame:
     return valid.unionByName(dead)
 
 
-def require(verdicts: DataFrame, failed: str, gate: str) -> None:
-    """Raise ``GateFailed`` when any verdict row matches ``failed`` (one row per topic reaches the driver)."""
-    bad = [r.asDict() for r in verdicts.where(failed).collect()]
+def require(outcomes: DataFrame, failed: str, gate: str) -> None:
+    """Raise ``GateFailed`` when any outcome row matches ``failed`` (one row per topic reaches the driver)."""
+    bad = [r.asDict() for r in outcomes.where(failed).collect()]
     if bad:
         raise GateFailed(gate, bad)
 
@@ -124,8 +124,8 @@ def run_increment(
         if exists(spark, lake.silver(t))
     }
     if this_run:
-        verdicts = monitoring.quality_gate(this_run, min_rows=min_rows, max_null_pct=max_null_pct)
-        require(verdicts.where(F.col("row_count") > 0), "NOT passed", "quality gate")
+        outcomes = monitoring.quality_gate(this_run, min_rows=min_rows, max_null_pct=max_null_pct)
+        require(outcomes.where(F.col("row_count") > 0), "NOT passed", "quality gate")
     listens = read_silver(spark, lake.silver(LISTENS)) if exists(spark, lake.silver(LISTENS)) else None
     views = read_silver(spark, lake.silver(PAGE_VIEWS)) if exists(spark, lake.silver(PAGE_VIEWS)) else None
     out = dict(refined)

@@ -63,7 +63,7 @@ def dlq_rate_hourly(classified: Mapping[str, DataFrame], *, threshold: float = 2
 
 
 def quality_gate(silver: Mapping[str, DataFrame], *, min_rows: int = 1, max_null_pct: float = 10.0) -> DataFrame:
-    """Per refined topic: row count, rows without pseudonym, their share, and a verdict."""
+    """Per refined topic: row count, rows without pseudonym, their share, and whether the topic passes."""
     parts = []
     for name, df in silver.items():
         parts.append(
