@@ -60,16 +60,17 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, key: str
     prefixes = windows.select("window", "items", F.explode(_shingles("window", sizes)).alias("s"))
     prefixes = stored(prefixes.select("window", "items", F.col("s.place").alias("offset"), "s.shingle"))
 
-    texts = documents.select(F.col(key).alias(key), words(F.col(text)).alias("words"))
-    seen = texts.select(F.col(key).alias("id"), F.explode(_shingles("words", sizes)).alias("s")).select("id", "s.place", "s.shingle")
+    texts = documents.select(F.col(key), F.col(text).alias("held_text"))
+    seen = texts.select(F.col(key).alias("id"), words(F.col("held_text")).alias("words")).select("id", F.explode(_shingles("words", sizes)).alias("s")).select("id", "s.place", "s.shingle")
     seen = stored(seen.join(prefixes.select("shingle").distinct(), "shingle", "left_semi"))
     rarity = prefixes.join(seen.groupBy("shingle").count(), "shingle")
     rarest = rarity.groupBy("window").agg(F.min_by(F.struct("shingle", "offset", "items"), F.struct("count", "offset")).alias("by")).select("window", "by.*")
     starts = seen.join(rarest, "shingle").select("id", (F.col("place") - F.col("offset")).alias("start"), "window", "items").where("start >= 0")
-    starts = starts.groupBy("id").agg(F.collect_list(F.struct("start", "window", "items")).alias("starts"))
+    starts = stored(starts.groupBy("id").agg(F.collect_list(F.struct("start", "window", "items")).alias("starts")))
 
     same = F.filter("starts", lambda s: F.slice("words", s["start"] + 1, F.size(s["window"])) == s["window"])
-    found = texts.join(starts, texts[key].eqNullSafe(starts["id"]), "left").select(key, F.size("words").cast("bigint").alias("n_words"), F.coalesce(same, F.array()).alias("found"))
+    texts = texts.join(starts, texts[key].eqNullSafe(starts["id"]), "left").select(key, "starts", words(F.col("held_text")).alias("words"))
+    found = texts.select(key, F.size("words").cast("bigint").alias("n_words"), F.coalesce(same, F.array()).alias("found"))
     hit = F.array_distinct(F.flatten(F.transform("found", lambda s: F.sequence(s["start"], s["start"] + F.size(s["window"]) - 1))))
     found = found.select(key, "n_words", F.size(hit).cast("bigint").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.col("found.items")))).alias("items"))
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))

@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatlake.llm import bpe, contamination, language, near_duplicates, quality
+from beatlake.llm import bpe, contamination, language, near_duplicates, personal_data, quality
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +54,18 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that repeat benchmark passages, and the items that they come from."""
     found = contamination.contaminated_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts and digest of pattern matches, and all spans."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.with_personal_data(documents, personal_data.fit_field(documents))
+    base = F.filter("personal_data", lambda s: s["pattern"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("personal_data")).alias("spans"))

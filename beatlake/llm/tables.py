@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import tempfile
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """The same rows, read back from the shared checkpoint folder, so that a lost executor costs no recomputation.
+    """The same rows, written as a table and read back.
 
-    The folder is the session's `spark.checkpoint.dir`. Only a session without that setting,
-    which then runs on one machine, gets a temporary folder.
+    A lost executor then costs no recomputation, and joins know the true size. The table
+    lies in the folder that the session's `spark.checkpoint.dir` names, under the
+    application's id, and may be deleted when the application has ended. Only a session
+    without that setting, which then runs on one machine, gets a temporary folder.
     """
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(rows.sparkSession.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoints-"))
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder is None:
+        folder = tempfile.mkdtemp(prefix="tables-")
+        spark.sparkContext.setCheckpointDir(folder)
+    path = f"{folder}/{spark.sparkContext.applicationId}/{uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
