@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatlake.llm import bpe, contamination, language, near_duplicates, personal_data, quality
+from beatlake.llm import bpe, contamination, language, near_duplicates, neighbours, personal_data, quality, url_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +69,25 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("personal_data")).alias("spans"))
+
+
+#: Rules that judge pages before any mined one.
+PAGE_RULES = [
+    url_rules.Rule("org", "/", url_rules.ALLOW),
+    url_rules.Rule("example.org", "/es/", url_rules.BLOCK),
+    url_rules.Rule("example.org", "/en/1", url_rules.BLOCK),
+    url_rules.Rule("com", "/fr/", url_rules.ALLOW),
+    url_rules.Rule("com", "/de/", url_rules.BLOCK),
+]
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by given rules or by what these teach about other URLs."""
+    judged = url_rules.judge_urls(_table(spark, folder, "pages").select("page_id", "url"), PAGE_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector, among all others."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
