@@ -41,8 +41,8 @@ def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:count], _powers[1][:count]
 
 
-def shingles(text: str | None) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of a text's runs of five words, A-Z lower-cased.
+def shingle_sequence(text: str | None) -> np.ndarray:
+    """64-bit hashes of a text's runs of five words in their order, A-Z lower-cased.
 
     Words are parted by ASCII white space. A text of fewer words is one shingle; one without words has none.
     """
@@ -59,7 +59,12 @@ def shingles(text: str | None) -> np.ndarray:
     found = np.full(len(words) - size + 1, size, np.uint64)
     for i in range(size):
         found = mixed(found * np.uint64(_MULTIPLIER) + words[i : len(words) - size + 1 + i])
-    return np.unique(found)
+    return found
+
+
+def shingles(text: str | None) -> np.ndarray:
+    """Sorted distinct hashes of a text's shingles."""
+    return np.unique(shingle_sequence(text))
 
 
 def sketch(found: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatlake.llm import bpe, contamination, language, near_duplicates, neighbours, personal_data, quality, repeated_bytes, url_rules
+from beatlake.llm import bpe, contamination, language, near_duplicates, neighbours, personal_data, quality, repeated_bytes, similar_passages, url_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -97,3 +97,8 @@ def unrepeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of each document that repeat earlier ones, and the digest of the rest."""
     left = repeated_bytes.without_repeated_bytes(_table(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of fifty words or more that are similar to an earlier one, with the document that holds that."""
+    return similar_passages.similar_passages(_table(spark, folder, "documents"))

@@ -69,14 +69,19 @@ def _batch(*columns: np.ndarray | pa.Array) -> pa.RecordBatch:
 SCHEMA = "kind tinyint, gram bigint, content bigint, id bigint, first bigint, last smallint, place smallint"
 
 
-def _sort(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Sort runs (gram, content, id, first, …); tell where a content begins, and what repeats an earlier place."""
+def settled_runs(columns: list[np.ndarray]) -> pa.RecordBatch:
+    """Sort runs (gram, content, id, first, …) and settle those whose content lies earlier among them.
+
+    A settled run holds the key of that earlier text in place of its gram.
+    """
     order = np.lexsort((columns[3], columns[2], columns[1], columns[0]))
     columns = [c[order] for c in columns]
     begins = np.ones(len(order), bool)
     begins[1:] = (columns[0][1:] != columns[0][:-1]) | (columns[1][1:] != columns[1][:-1])
     origin = np.maximum.accumulate(np.where(begins, np.arange(len(order)), 0))
-    return columns, begins, (columns[2] != columns[2][origin]) | (columns[3] != columns[3][origin])
+    repeated = (columns[2] != columns[2][origin]) | (columns[3] != columns[3][origin])
+    columns[0] = np.where(repeated, columns[2][origin], columns[0])
+    return _batch(np.where(repeated, REPEATED, RUN).astype(np.int8), *columns)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,8 +94,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 gram, content, first, last, place = runs(data[start : start + SEGMENT + LENGTH - 1])
                 found.append((gram.view(np.int64), content.view(np.int64), np.full(len(gram), id), first + start, (last - first).astype(np.int16), (place - first).astype(np.int16)))
         if found:
-            columns, _, repeated = _sort(list(map(np.concatenate, zip(*found))))
-            yield _batch(np.where(repeated, REPEATED, RUN).astype(np.int8), *columns)
+            yield settled_runs(list(map(np.concatenate, zip(*found))))
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +127,8 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_ = np.zeros(len(rows), bool)
         open_[starts[:-1]] = (same[:-1] | same[1:])[:-1]
         kind = np.where(repeated, REPEATED, OPEN).astype(np.int8)
-        out = rows.set_column(0, "kind", pa.array(kind)).filter(pa.array(repeated | open_))
+        out = rows.set_column(0, "kind", pa.array(kind)).set_column(1, "gram", pa.array(np.where(repeated, id[origin], gram)))
+        out = out.filter(pa.array(repeated | open_))
         if len(out):
             yield out
         carried = rows.slice(int(starts[-1]), 1)
@@ -131,6 +136,15 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shares = bool(same[len(starts) - 1])
 
 
+def settle(runs: DataFrame) -> DataFrame:
+    """Bring runs of the same gram together: those that repeat an earlier one, and those that may in part.
+
+    Settled rows have no need to meet: they stay spread over all tasks.
+    """
+    dealt = runs.repartition(F.when(F.col("kind") == RUN, F.col("gram")).otherwise(F.xxhash64("id", "first")))
+    return stored(dealt.sortWithinPartitions("gram", "content", "id", "first").mapInArrow(_settle, SCHEMA))
+
+
 def _then_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
     yield from batches
     yield None
@@ -281,9 +295,7 @@ def without_repeated_bytes(documents: DataFrame, key: str = "doc_id", text: str
     rows = documents.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     texts = rows.where("id is not null")
     cut = texts.mapInArrow(_cut, SCHEMA)
-    # Settled rows have no need to meet: they stay spread over all tasks.
-    settled = cut.repartition(F.when(F.col("kind") == RUN, F.col("gram")).otherwise(F.xxhash64("id", "first")))
-    settled = stored(settled.sortWithinPartitions("gram", "content", "id", "first").mapInArrow(_settle, SCHEMA))
+    settled = settle(cut)
     asked = settled.where(F.col("kind") == OPEN).groupBy("id").agg(F.collect_list(F.struct("gram", "first", "last", "place")).alias("runs"))
     contexts = texts.join(asked, "id").mapInArrow(_contexts, "gram bigint, id bigint, first bigint, last smallint, place smallint, context binary")
     compared = contexts.repartition("gram").mapInArrow(_compare, "id bigint, start bigint, end bigint")
