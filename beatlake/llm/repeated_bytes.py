@@ -17,6 +17,8 @@ from beatlake.llm.tables import stored
 LENGTH, GRAM = 100, 20
 #: Bytes of a text that are cut into runs at a time. Their places fit into PLACE bits.
 SEGMENT, PLACE = 1_000_000, np.uint64(20)
+#: Runs whose suffixes are sorted together, if no gram has more.
+AT_ONCE = 8_000
 #: Kinds of rows: a run to compare; windows that repeat earlier ones; a run whose windows must be compared.
 RUN, REPEATED, OPEN = 0, 1, 2
 
@@ -152,12 +154,13 @@ def _then_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | N
 
 def common(hashed: Hashed, a: np.ndarray, b: np.ndarray, limit: int) -> np.ndarray:
     """Bytes that the suffixes at a and b have in common, up to a limit, by binary search over prefix hashes."""
+    sums, before_a, before_b = hashed.sums, hashed.sums[a], hashed.sums[b]
+    scale_a, scale_b = hashed.down[a], hashed.down[b]
     low, step = np.zeros(len(a), np.int64), 1 << (limit.bit_length() - 1)
     while step:
-        next_ = low + step
-        fits = next_ <= limit
-        ends = np.minimum(next_, limit)
-        low = np.where(fits & (hashed.parts(a, a + ends) == hashed.parts(b, b + ends)), next_, low)
+        longer = np.minimum(low + step, limit)
+        same = (sums[a + longer] - before_a) * scale_a == (sums[b + longer] - before_b) * scale_b
+        low = np.where(same, longer, low)
         step //= 2
     return low
 
@@ -189,8 +192,8 @@ def sorted_suffixes(data: np.ndarray, starts: np.ndarray, limit: int) -> tuple[n
         merged[place - np.where(left, 0, width) + low - begin] = order
         order, width = merged, 2 * width
     shared = np.zeros(count, np.int64)
-    for start in range(1, count, 100_000):
-        part = order[start - 1 : start + 100_000]
+    for start in range(1, count, 10_000):
+        part = order[start - 1 : start + 9_999]
         rows = data[starts[part][:, None] + np.arange(limit)]
         differ = rows[1:] != rows[:-1]
         shared[start : start + len(differ)] = np.where(differ.any(axis=1), differ.argmax(axis=1), limit)
@@ -205,8 +208,8 @@ def repeated_windows(contexts: list[bytes], first: np.ndarray, last: np.ndarray,
     neighbours among the sorted suffixes of the reversed text.
     """
     # Bytes beyond a context only pad: no window of the run reaches them.
-    data = np.frombuffer(b"".join(c + bytes(2 * LENGTH) for c in contexts), np.uint8)
-    sizes = np.array([len(c) + 2 * LENGTH for c in contexts])
+    data = np.frombuffer(b"".join(c + bytes(LENGTH) for c in contexts), np.uint8)
+    sizes = np.array([len(c) + LENGTH for c in contexts])
     gram = np.cumsum(sizes) - sizes + place
     back = np.concatenate([data[::-1], np.zeros(LENGTH, np.uint8)])
     after, after_shared = sorted_suffixes(np.concatenate([data, np.zeros(LENGTH, np.uint8)]), gram, LENGTH)
@@ -245,20 +248,34 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"gram": rows["gram"], "id": pa.array([id] * len(rows), pa.int64()), "first": rows["first"], "last": rows["last"], "place": rows["place"], "context": pa.array(bytes_, pa.binary())})
 
 
+def _whole_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables of about AT_ONCE rows or more that part no gram, from batches sorted by gram."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if held and sum(map(len, held)) >= AT_ONCE:
+            gram = held[-1]["gram"][-1].as_py()
+            cut = int(np.searchsorted(batch["gram"].to_numpy(), gram, "right"))
+            held.append(batch.slice(0, cut))
+            if cut == len(batch):
+                continue
+            yield pa.Table.from_batches(held).combine_chunks()
+            held, batch = [], batch.slice(cut)
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = list(batches)
-    if not rows:
-        return
-    table = pa.Table.from_batches(rows).combine_chunks()
-    id, first, last, place = (table[c].to_numpy().astype(np.int64) for c in ("id", "first", "last", "place"))
-    found = list(repeated_windows(table["context"].to_pylist(), first, last, place, id))
-    run, start = (np.concatenate([f[i] for f in found]) for i in (0, 1))
-    order = np.lexsort((start, id[run]))
-    owner, start = id[run][order], start[order]
-    if len(start):
-        cuts = np.flatnonzero((owner[1:] != owner[:-1]) | (start[1:] > start[:-1] + 1)) + 1
-        begin, end = np.concatenate([[0], cuts]), np.concatenate([cuts - 1, [len(start) - 1]])
-        yield pa.RecordBatch.from_pydict({"id": owner[begin], "start": start[begin], "end": start[end] + LENGTH})
+    for table in _whole_grams(batches):
+        id, first, last, place = (table[c].to_numpy().astype(np.int64) for c in ("id", "first", "last", "place"))
+        found = list(repeated_windows(table["context"].to_pylist(), first, last, place, id))
+        run, start = (np.concatenate([f[i] for f in found]) for i in (0, 1))
+        order = np.lexsort((start, id[run]))
+        owner, start = id[run][order], start[order]
+        if len(start):
+            cuts = np.flatnonzero((owner[1:] != owner[:-1]) | (start[1:] > start[:-1] + 1)) + 1
+            begin, end = np.concatenate([[0], cuts]), np.concatenate([cuts - 1, [len(start) - 1]])
+            yield pa.RecordBatch.from_pydict({"id": owner[begin], "start": start[begin], "end": start[end] + LENGTH})
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -298,7 +315,7 @@ def without_repeated_bytes(documents: DataFrame, key: str = "doc_id", text: str
     settled = settle(cut)
     asked = settled.where(F.col("kind") == OPEN).groupBy("id").agg(F.collect_list(F.struct("gram", "first", "last", "place")).alias("runs"))
     contexts = texts.join(asked, "id").mapInArrow(_contexts, "gram bigint, id bigint, first bigint, last smallint, place smallint, context binary")
-    compared = contexts.repartition("gram").mapInArrow(_compare, "id bigint, start bigint, end bigint")
+    compared = contexts.repartition("gram").sortWithinPartitions("gram").mapInArrow(_compare, "id bigint, start bigint, end bigint")
     whole = settled.where(F.col("kind") == REPEATED).select("id", F.col("first").alias("start"), (F.col("first") + F.col("last") + LENGTH).alias("end"))
     spans = whole.unionByName(compared).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     out = rows.join(spans, "id", "left").mapInArrow(_remove, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
