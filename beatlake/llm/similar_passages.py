@@ -62,10 +62,14 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"gram": rows["gram"], "id": pa.array([id] * len(rows), pa.int64()), "first": rows["first"], "place": rows["place"], "tokens": pa.array(parts, pa.binary())})
 
 
+def least_share(similarity: float) -> float:
+    """The share of their members that sets of equal size with a Jaccard similarity have in common."""
+    return 2 * similarity / (1 + similarity)
+
+
 def shared_passage(a: np.ndarray, b: np.ndarray, similarity: float) -> tuple[int, int] | None:
     """The longest passage of a that is similar to one of b, as (start, end), or None."""
-    # Sets of equal size with this Jaccard similarity have this share of their members in common.
-    share = 2 * similarity / (1 + similarity)
+    share = least_share(similarity)
     level = np.concatenate([[0], np.cumsum(np.isin(a, b) - share)])
     length = np.arange(len(level)) - np.arange(len(level))[:, None]
     length[(level < level[:, None] - 1e-9) | (length < SHINGLES)] = 0
@@ -83,29 +87,43 @@ def _candidates(tokens: list[np.ndarray], places: np.ndarray) -> set[tuple[int,
     Among windows that share it, each is compared with the first and with the one before it.
     """
     half, pairs = SHINGLES // 2, set()
-    for side in (0, 1):
+    sides = [t[max(0, p - half) : p] for t, p in zip(tokens, places)], [t[p + 1 : p + 1 + half] for t, p in zip(tokens, places)]
+    for parts in sides:
+        rows = [i for i, part in enumerate(parts) if len(part)]
+        if len(rows) < 2:
+            continue
+        sizes = np.array([len(parts[i]) for i in rows])
+        joined = np.concatenate([parts[i] for i in rows])
         for function in range(SIDES):
             last: dict[int, tuple[int, int]] = {}
-            for i, (part, place) in enumerate(zip(tokens, places)):
-                part = part[place + 1 : place + 1 + half] if side else part[max(0, place - half) : place]
-                if len(part):
-                    key = int(mixed(part + np.uint64(HASHES + 1 + function)).min())
-                    if key in last:
-                        pairs |= {(i, j) for j in last[key]}
-                    last[key] = (last[key][0] if key in last else i, i)
+            for i, key in zip(rows, np.minimum.reduceat(mixed(joined + np.uint64(HASHES + 1 + function)), np.cumsum(sizes) - sizes).tolist()):
+                if key in last:
+                    pairs |= {(i, j) for j in last[key]}
+                last[key] = (last[key][0] if key in last else i, i)
     return pairs
 
 
 def _compare(similarity: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[tuple[int, int, int, int]] = []
+        least = least_share(similarity)
         for group in groups(batches, "gram"):
             group = group.sort_by([("id", "ascending"), ("first", "ascending")])
             ids, firsts, places = (group[c].to_numpy() for c in ("id", "first", "place"))
             tokens = [np.frombuffer(t, np.uint32).astype(np.uint64) for t in group["tokens"].to_pylist()]
-            for later, earlier in _candidates(tokens, places):
-                if (ids[later], firsts[later]) != (ids[earlier], firsts[earlier]) and (found := shared_passage(tokens[later], tokens[earlier], similarity)):
+            sets = [set(t.tolist()) for t in tokens]
+            whole = -1
+            for later, earlier in sorted(_candidates(tokens, places)):
+                # Once all of a window is known to repeat something, no other source is needed.
+                if later == whole or (ids[later], firsts[later]) == (ids[earlier], firsts[earlier]):
+                    continue
+                # Most windows in common with others share a phrase only. Repeated shingles make sets smaller.
+                spare = len(tokens[later]) - len(sets[later])
+                if len(sets[later] & sets[earlier]) + spare < least * SHINGLES:
+                    continue
+                if found := shared_passage(tokens[later], tokens[earlier], similarity):
                     out.append((ids[later], firsts[later] + found[0], firsts[later] + found[1], ids[earlier]))
+                    whole = later if found[1] - found[0] == len(tokens[later]) else -1
             if len(out) > 50_000:
                 yield _hits(out)
                 out = []
