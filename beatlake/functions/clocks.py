@@ -17,8 +17,8 @@ MARKER_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 
 def epoch_millis(ms: Column) -> Column:
-    """Epoch milliseconds to a timestamp, keeping the milliseconds."""
-    return F.timestamp_millis(ms)
+    """Epoch milliseconds to a timestamp, keeping the milliseconds; null outside the years 1 to 9999."""
+    return F.when(ms.between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(ms))
 
 
 def utc_date(ts: Column) -> Column:

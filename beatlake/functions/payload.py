@@ -105,6 +105,7 @@ _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
     "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
 }
 
 
@@ -113,23 +114,25 @@ def value_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def parse_payload(text: Column, topic: Topic, extra: tuple[tuple[str, T.DataType], ...] = ()) -> Column:
-    """Parse JSON text into the topic's declared struct plus a corrupt-record field."""
-    fields = [T.StructField(n, t) for n, t in topic.fields + extra]
-    schema = T.StructType(fields + [T.StructField(CORRUPT, T.StringType())])
-    return F.from_json(text, schema, _PARSE_OPTIONS)
+def parse_alone(text: Column, fields: list[T.StructField]) -> Column:
+    """Parse JSON text as the only element of an array inside a larger object.
 
+    The parser stops at the end of the first object it reads, so text after it
+    would go unnoticed; inside the array, such text is malformed.
+    """
+    schema = T.StructType([
+        T.StructField("objects", T.ArrayType(T.StructType(fields))),
+        T.StructField("end", T.IntegerType()),
+        T.StructField(CORRUPT, T.StringType()),
+    ])
+    return F.from_json(F.concat(F.lit('{"objects":['), text, F.lit('],"end":1}')), schema, _PARSE_OPTIONS)
 
-def is_valid(text: Column, parsed: Column) -> Column:
-    """True for valid UTF-8 text that parsed into one well-typed JSON object.
 
-    Null, empty and blank values parse to a null struct without corrupt text,
-    so a null struct counts as invalid too.
-    """
-    return F.coalesce(
-        F.is_valid_utf8(text) & parsed.isNotNull() & parsed.getField(CORRUPT).isNull(),
-        F.lit(False),
-    )
+def single_object(text: Column, parsed: Column) -> Column:
+    """The one well-typed object that ``parse_alone`` found in valid UTF-8 text, else null."""
+    objects = parsed.getField("objects")
+    whole = F.is_valid_utf8(text) & parsed.getField(CORRUPT).isNull() & (parsed.getField("end") == 1) & (F.size(objects) == 1)
+    return F.when(whole, F.get(objects, F.lit(0)))
 
 
 def raw_text(value: Column) -> Column:
@@ -147,11 +150,11 @@ def classify(envelope: DataFrame, topic: Topic, extra: tuple[tuple[str, T.DataTy
     validity test and every payload field refer to it.
     """
     text = value_text(F.col("value"))
-    parsed = parse_payload(text, topic, extra)
+    parsed = parse_alone(text, [T.StructField(n, t) for n, t in topic.fields + extra])
     return envelope.select(
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
         F.col("timestamp").alias("ingested_at"),
         F.col("value"),
-        F.explode(F.array(parsed)).alias("_payload"),
-    ).withColumn("_valid", is_valid(value_text(F.col("value")), F.col("_payload")))
+        F.explode(F.array(parsed)).alias("_parsed"),
+    ).withColumn("_payload", single_object(text, F.col("_parsed"))).withColumn("_valid", F.col("_payload").isNotNull()).drop("_parsed")

@@ -24,13 +24,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from beatlake.functions.payload import CONSUMED, LISTENS, PAGE_VIEWS, Topic
 from beatlake.jobs import gold
-from beatlake.jobs.refine import read_silver, refine_topic
+from beatlake.jobs.refine import SILVER_DATE, read_silver, refine_topic
 from beatlake.jobs.runlog import RunLog
-from beatlake.operators import monitoring
+from beatlake.operators import monitoring, runlog
 from beatlake.sinks.tables import exists
 from beatlake.streaming.ingest import BronzePaths, read_bronze, read_dead_letters
 from beatlake.streaming.ingest import start_ingest as start_topic_ingest
 
+#: Name under which the run log keeps how far the quality gate has let rows pass.
+QUALITY_GATE = "quality_gate"
+
 
 class GateFailed(RuntimeError):
     """A gate found a problem; ``failures`` holds the rows that failed."""
@@ -96,6 +99,14 @@ def require(outcomes: DataFrame, failed: str, gate: str) -> None:
         raise GateFailed(gate, bad)
 
 
+def unjudged(spark: SparkSession, path: str, passed: dt.datetime, as_of: dt.datetime) -> DataFrame:
+    """Pseudonyms of the silver rows processed since the quality gate last let rows pass; none without a table."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], "user_pseudo_id string")
+    recent = spark.read.parquet(path).where(F.col(SILVER_DATE).between(F.lit(passed.date()), F.lit(as_of.date())))
+    return recent.where(runlog.between("_processed_at", passed, as_of)).select("user_pseudo_id")
+
+
 def run_increment(
     spark: SparkSession,
     lake: Lake,
@@ -118,14 +129,15 @@ def run_increment(
         run = refine_topic(spark, topic, read_bronze(spark, lake.bronze(topic), topic), silver_path=lake.silver(topic),
                            vault_path=lake.vault, log=log, salt=salt, run_id=run_id, as_of=as_of)
         refined[topic.name] = run.rows
-    this_run = {
-        t.name: read_silver(spark, lake.silver(t)).where(F.col("_pipeline_run_id") == run_id)
-        for t in CONSUMED
-        if exists(spark, lake.silver(t))
-    }
-    if this_run:
-        outcomes = monitoring.quality_gate(this_run, min_rows=min_rows, max_null_pct=max_null_pct)
-        require(outcomes.where(F.col("row_count") > 0), "NOT passed", "quality gate")
+    # A blocked run leaves its silver rows behind: they stay under judgement until the gate lets them pass.
+    passed = log.marker(gold.BUCKET, QUALITY_GATE)
+    pending = {t.name: unjudged(spark, lake.silver(t), passed, as_of) for t in CONSUMED}
+    outcomes = monitoring.quality_gate(pending, min_rows=min_rows, max_null_pct=max_null_pct).persist()
+    judged = outcomes.agg(F.sum("row_count")).first()[0]
+    if judged:
+        require(outcomes, "NOT passed", "quality gate")
+        log.record(bucket=gold.BUCKET, table=QUALITY_GATE, lower=passed, upper=as_of, row_count=judged,
+                   status=runlog.SUCCESS, processed_at=as_of)
     listens = read_silver(spark, lake.silver(LISTENS)) if exists(spark, lake.silver(LISTENS)) else None
     views = read_silver(spark, lake.silver(PAGE_VIEWS)) if exists(spark, lake.silver(PAGE_VIEWS)) else None
     out = dict(refined)

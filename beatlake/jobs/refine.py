@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatlake.functions.clocks import utc_literal
 from beatlake.functions.payload import Topic
 from beatlake.jobs.runlog import RunLog
 from beatlake.operators import refine as ops
@@ -44,17 +45,17 @@ def vault_ready(topic: Topic) -> bool:
 
 
 def refresh_vault_table(spark: SparkSession, path: str, fresh: DataFrame) -> None:
-    """Replace vault rows of the users in ``fresh`` and keep the others.
+    """Bring the users in ``fresh`` up to their newest identity and keep the others.
 
     The vault is hash-bucketed on ``userId``; only the buckets holding this
     run's users are read, merged and rewritten.
     """
-    upsert_keyed(spark, path, fresh, "userId", vault.VAULT_SCHEMA, vault.refresh_vault)
+    upsert_keyed(spark, path, fresh, "userId", vault.STORED_SCHEMA, vault.refresh_vault)
 
 
 def read_vault(spark: SparkSession, path: str) -> DataFrame:
-    """The identity vault without its storage bucket column."""
-    return read_keyed(spark, path, vault.VAULT_SCHEMA)
+    """The identity vault without its storage columns."""
+    return read_keyed(spark, path, vault.STORED_SCHEMA).drop(vault.ORDER.name)
 
 
 def refine_topic(
@@ -79,9 +80,13 @@ def refine_topic(
     """
     lower = log.marker(BUCKET, topic.name)
     try:
-        increment = ops.latest_per_identity(bronze.where(runlog.between("ingested_at", lower, as_of)))
-        if exists(spark, silver_path):
+        if not exists(spark, silver_path):
+            increment = ops.latest_per_identity(bronze.where(runlog.between("ingested_at", lower, as_of)))
+        else:
             silver = spark.read.parquet(silver_path)
+            # A slower broker partition may land records after the marker that are stamped before it.
+            arrived = ops.beyond_refined(bronze.where(F.col("ingested_at") <= utc_literal(as_of)), silver, runlog.between("ingested_at", lower, as_of))
+            increment = ops.latest_per_identity(arrived)
             if redelivery_horizon is not None:
                 silver = silver.where(F.col(SILVER_DATE) >= F.lit((as_of - redelivery_horizon).date()))
             increment = ops.not_yet_refined(increment, silver)
@@ -93,7 +98,7 @@ def refine_topic(
         rows = ops.refine(increment, topic, salt=salt, run_id=run_id, as_of=as_of)
         append_partitioned(with_date_partition(rows, "_processed_at", SILVER_DATE), silver_path, [SILVER_DATE])
         if vault_path is not None and vault_ready(topic):
-            fresh = vault.identity_vault([vault.identity_candidates(increment, 0)], salt=salt, as_of=as_of)
+            fresh = vault.identity_vault([vault.identity_candidates(increment, 0)], salt=salt, as_of=as_of, with_order=True)
             refresh_vault_table(spark, vault_path, fresh)
         increment.unpersist()
         log.record(bucket=BUCKET, table=topic.name, lower=lower, upper=upper, row_count=n,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatlake.functions.clocks import epoch_millis, utc_literal
@@ -25,6 +25,13 @@ def latest_per_identity(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def beyond_refined(bronze: DataFrame, silver: DataFrame, recent: Column) -> DataFrame:
+    """Bronze rows that are recent, or past the greatest offset that silver holds of their broker partition."""
+    reached = silver.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("_reached"))
+    past = F.col("kafka_offset") > F.coalesce("_reached", F.lit(-1))
+    return bronze.join(reached, "kafka_partition", "left").where(recent | past).select(*bronze.columns)
+
+
 def not_yet_refined(increment: DataFrame, silver: DataFrame | None) -> DataFrame:
     """Leave out identities that an earlier run already wrote to silver."""
     if silver is None:

@@ -30,6 +30,20 @@ VAULT_SCHEMA = T.StructType(
 )
 
 
+#: What the stored vault also holds: the place of each identity in the order that picks the newest.
+ORDER = T.StructField(
+    "_order",
+    T.StructType([
+        T.StructField("has_ts", T.BooleanType()),
+        T.StructField("ts", T.LongType()),
+        T.StructField("kafka_partition", T.IntegerType()),
+        T.StructField("kafka_offset", T.LongType()),
+        T.StructField("topic_rank", T.IntegerType()),
+    ]),
+)
+STORED_SCHEMA = T.StructType(VAULT_SCHEMA.fields + [ORDER])
+
+
 def identity_candidates(bronze: DataFrame, topic_rank: int) -> DataFrame:
     """Vault candidates of one topic's bronze rows, with the ordering that picks the winner.
 
@@ -47,7 +61,7 @@ def identity_candidates(bronze: DataFrame, topic_rank: int) -> DataFrame:
     )
 
 
-def identity_vault(candidates: Sequence[DataFrame], *, salt: str, as_of: dt.datetime) -> DataFrame:
+def identity_vault(candidates: Sequence[DataFrame], *, salt: str, as_of: dt.datetime, with_order: bool = False) -> DataFrame:
     """Latest identity per user across topics: greatest ts (null lowest), then partition, offset, topic.
 
     ``max_by`` reduces each user map-side before the shuffle, so a very active
@@ -57,19 +71,23 @@ def identity_vault(candidates: Sequence[DataFrame], *, salt: str, as_of: dt.date
     for c in candidates[1:]:
         union = union.unionByName(c)
     picked = union.groupBy("userId").agg(
-        F.max_by(F.struct(*[F.col(c) for c in VAULT_FIELDS[1:]]), F.col("_order")).alias("v")
+        F.max_by(F.struct(*[F.col(c) for c in VAULT_FIELDS[1:]]), F.col("_order")).alias("v"),
+        F.max("_order").cast(ORDER.dataType).alias("_order"),
     )
     return picked.select(
         "userId",
         *[F.col("v").getField(c).alias(c) for c in VAULT_FIELDS[1:]],
         pseudonym(F.col("userId"), salt).alias("user_pseudo_id"),
         utc_literal(as_of).alias("updated_at"),
+        *(["_order"] if with_order else []),
     )
 
 
 def refresh_vault(existing: DataFrame | None, fresh: DataFrame) -> DataFrame:
-    """Replace vault rows of users seen in this run; keep the others."""
+    """Keep the newest identity of each user, stored or fresh; both carry their order."""
     if existing is None:
         return fresh
-    kept = existing.join(fresh.select("userId"), "userId", "left_anti")
-    return kept.select(*VAULT_COLUMNS).unionByName(fresh.select(*VAULT_COLUMNS))
+    columns = STORED_SCHEMA.fieldNames()
+    both = existing.select(*columns).unionByName(fresh.select(*columns))
+    newest = both.groupBy("userId").agg(F.max_by(F.struct(*columns[1:]), F.col("_order")).alias("v"))
+    return newest.select("userId", "v.*")

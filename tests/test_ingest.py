@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from beatlake.functions.payload import ALL_TOPICS, LISTENS, PAGE_VIEWS, classify
+from beatlake.functions.clocks import epoch_millis
+from beatlake.functions.payload import ALL_TOPICS, ENVELOPE_SCHEMA, LISTENS, PAGE_VIEWS, classify
 from beatlake.operators.ingest import bronze_rows, dead_letters, valid_events
 from beatlake.sources.topics import read_topic
 from tests import brute
@@ -79,3 +80,16 @@ def test_dead_letter_raw_text(spark, folder):
                              "ingested_at": d["timestamp"], "raw_value": raw})
         df = dead_letters(classify(read_topic(spark, folder, topic), topic), topic)
         assert rows_of(df) == expected(want, df.columns)
+
+
+def test_only_a_lone_well_formed_object_is_valid(spark):
+    texts = {'{"ts": 1}': True, ' {} ': True, '{"ts": 1} xyz': False, '{"ts": 1}{"ts": 2}': False, "{'ts': 1}": False, '{"ts": 1},{"ts": 2}': False,
+             '{"ts": "a"}': False, "": False, " ": False, "null": False, "42": False, "[]": False, "[{}]": False, '{"ts": 1': False}
+    rows = spark.createDataFrame([(0, i, None, t.encode()) for i, t in enumerate(texts)], ENVELOPE_SCHEMA)
+    found = {r.kafka_offset: r._valid for r in classify(rows, LISTENS).collect()}
+    assert {t: found[i] for i, t in enumerate(texts)} == texts
+
+
+def test_event_times_out_of_range_are_null(spark):
+    row = spark.range(1).select(epoch_millis(F.lit(2**62)).alias("far"), epoch_millis(F.lit(0)).alias("epoch")).first()
+    assert row.far is None and row.epoch is not None
