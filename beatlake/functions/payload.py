@@ -128,11 +128,24 @@ def parse_alone(text: Column, fields: list[T.StructField]) -> Column:
     return F.from_json(F.concat(F.lit('{"objects":['), text, F.lit('],"end":1}')), schema, _PARSE_OPTIONS)
 
 
-def single_object(text: Column, parsed: Column) -> Column:
+def nested_in(text: Column, payload: Column, names: list[str]) -> Column:
+    """Whether any of these text fields holds an object or array instead of a scalar.
+
+    The parser turns both into text. Only where a field's text looks like one is the value
+    parsed again with its types, so ordinary events are parsed once.
+    """
+    looks_nested = F.exists(F.array(*[payload.getField(n) for n in names]), lambda v: F.coalesce(v.rlike(r"^\s*[\[{]"), F.lit(False)))
+    kinds = [F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{n}", "variant")) for n in names]
+    nested = F.exists(F.array(*kinds), lambda kind: F.coalesce(kind.rlike("^(OBJECT|ARRAY)"), F.lit(False)))
+    return F.when(looks_nested, nested).otherwise(F.lit(False))
+
+
+def single_object(text: Column, parsed: Column, text_fields: list[str]) -> Column:
     """The one well-typed object that ``parse_alone`` found in valid UTF-8 text, else null."""
     objects = parsed.getField("objects")
     whole = F.is_valid_utf8(text) & parsed.getField(CORRUPT).isNull() & (parsed.getField("end") == 1) & (F.size(objects) == 1)
-    return F.when(whole, F.get(objects, F.lit(0)))
+    first = F.get(objects, F.lit(0))
+    return F.when(whole & ~nested_in(text, first, text_fields), first)
 
 
 def raw_text(value: Column) -> Column:
@@ -150,11 +163,13 @@ def classify(envelope: DataFrame, topic: Topic, extra: tuple[tuple[str, T.DataTy
     validity test and every payload field refer to it.
     """
     text = value_text(F.col("value"))
-    parsed = parse_alone(text, [T.StructField(n, t) for n, t in topic.fields + extra])
+    fields = [T.StructField(n, t) for n, t in topic.fields + extra]
+    parsed = parse_alone(text, fields)
+    text_fields = [f.name for f in fields if isinstance(f.dataType, T.StringType)]
     return envelope.select(
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
         F.col("timestamp").alias("ingested_at"),
         F.col("value"),
         F.explode(F.array(parsed)).alias("_parsed"),
-    ).withColumn("_payload", single_object(text, F.col("_parsed"))).withColumn("_valid", F.col("_payload").isNotNull()).drop("_parsed")
+    ).withColumn("_payload", single_object(text, F.col("_parsed"), text_fields)).withColumn("_valid", F.col("_payload").isNotNull()).drop("_parsed")

@@ -59,15 +59,3 @@ def erase_from_table(
         if tuple(r[c] for c in partition_cols) not in still:
             empty.write.mode("overwrite").parquet(_partition_dir(path, partition_cols, r))
     return removed
-
-
-def erase_from_unpartitioned(spark: SparkSession, path: str, doomed_keys: DataFrame, key_cols: list[str]) -> int:
-    """Remove rows whose keys appear in ``doomed_keys`` from an unpartitioned table by rewriting it."""
-    if not exists(spark, path):
-        return 0
-    table = spark.read.parquet(path)
-    flagged = _flag(table, doomed_keys, key_cols).checkpoint(eager=True)
-    removed = flagged.where("_doomed").count()
-    if removed:
-        flagged.where(~F.col("_doomed")).select(*table.columns).write.mode("overwrite").parquet(path)
-    return removed

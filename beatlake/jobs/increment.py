@@ -4,8 +4,8 @@
    hour of bronze and dead-letter rows; any alert stops the run before
    refinement.
 2. Refinement of each consumed topic into silver, with the identity vault.
-3. Quality gate over the silver rows this run wrote; a failure stops the
-   run before any gold job.
+3. Quality gate over the silver rows that it has not yet let pass; a failure
+   stops the run before any gold job.
 4. Gold jobs: song and user dimensions, then the three facts.
 
 Every step logs to the run log and resumes from its own marker, so a run
@@ -85,10 +85,10 @@ def start_ingest(
     ]
 
 
-def deliveries(spark: SparkSession, lake: Lake, topic: Topic) -> DataFrame:
-    """Arrival time and validity of every stored delivery of a topic (bronze and dead letters)."""
-    valid = read_bronze(spark, lake.bronze(topic), topic).select("ingested_at", F.lit(True).alias("_valid"))
-    dead = read_dead_letters(spark, lake.dead_letters(topic)).select("ingested_at", F.lit(False).alias("_valid"))
+def deliveries(spark: SparkSession, lake: Lake, topic: Topic, since: dt.datetime) -> DataFrame:
+    """Arrival time and validity of a topic's deliveries (bronze and dead letters) from the day of ``since`` on."""
+    valid = read_bronze(spark, lake.bronze(topic), topic, since=since).select("ingested_at", F.lit(True).alias("_valid"))
+    dead = read_dead_letters(spark, lake.dead_letters(topic), since=since).select("ingested_at", F.lit(False).alias("_valid"))
     return valid.unionByName(dead)
 
 
@@ -120,9 +120,8 @@ def run_increment(
 ) -> dict[str, int]:
     """Run gates, refinement and gold jobs for everything that arrived up to ``as_of``."""
     log = RunLog(spark, lake.run_log)
-    rates = monitoring.dlq_rate(
-        {t.name: deliveries(spark, lake, t) for t in CONSUMED}, as_of=as_of, hours=1, threshold=alert_threshold
-    )
+    last_hour = {t.name: deliveries(spark, lake, t, as_of - dt.timedelta(hours=1)) for t in CONSUMED}
+    rates = monitoring.dlq_rate(last_hour, as_of=as_of, hours=1, threshold=alert_threshold)
     require(rates, "alert", "dead-letter gate")
     refined = {}
     for topic in CONSUMED:
@@ -144,12 +143,12 @@ def run_increment(
     if listens is not None:
         out["dim_song"] = gold.load_dim_song(spark, listens, path=lake.gold("dim_song"), log=log, as_of=as_of)
         out["dim_user"] = gold.load_dim_user(spark, listens, path=lake.gold("dim_user"), log=log, as_of=as_of)
-        out["fact_top_content_5min"] = gold.load_top_content(
+        out["fact_top_content_5min"] = gold.recompute_top_content(
             spark, listens, path=lake.gold("fact_top_content_5min"), log=log, as_of=as_of)
     if views is not None:
-        out["fact_platform_health_5min"] = gold.load_platform_health(
+        out["fact_platform_health_5min"] = gold.recompute_platform_health(
             spark, views, path=lake.gold("fact_platform_health_5min"), log=log, as_of=as_of)
     if listens is not None and views is not None:
-        out["fact_user_activity_5min"] = gold.load_user_activity(
+        out["fact_user_activity_5min"] = gold.recompute_user_activity(
             spark, listens, views, path=lake.gold("fact_user_activity_5min"), log=log, as_of=as_of)
     return out

@@ -69,14 +69,11 @@ def refine_topic(
     salt: str,
     run_id: str,
     as_of: dt.datetime,
-    redelivery_horizon: dt.timedelta | None = None,
 ) -> RefineRun:
     """Refine one increment of a topic's bronze table into silver and log the run.
 
-    ``redelivery_horizon`` bounds how far back silver is searched for
-    identities already refined: only silver partitions processed within the
-    horizon before ``as_of`` are read (partition pruning), which keeps the
-    anti-join proportional to recent data.  ``None`` searches all of silver.
+    Silver is searched for identities already refined only within the increment's
+    range of offsets, so file statistics skip what cannot hold any of them.
     """
     lower = log.marker(BUCKET, topic.name)
     try:
@@ -86,10 +83,9 @@ def refine_topic(
             silver = spark.read.parquet(silver_path)
             # A slower broker partition may land records after the marker that are stamped before it.
             arrived = ops.beyond_refined(bronze.where(F.col("ingested_at") <= utc_literal(as_of)), silver, runlog.between("ingested_at", lower, as_of))
-            increment = ops.latest_per_identity(arrived)
-            if redelivery_horizon is not None:
-                silver = silver.where(F.col(SILVER_DATE) >= F.lit((as_of - redelivery_horizon).date()))
-            increment = ops.not_yet_refined(increment, silver)
+            lowest, highest = arrived.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
+            same_offsets = silver.where(F.col("kafka_offset").between(lowest, highest))
+            increment = ops.not_yet_refined(ops.latest_per_identity(arrived), same_offsets)
         increment = increment.persist()
         upper, n = runlog.increment_stats(increment, "ingested_at")
         if n == 0:
@@ -111,7 +107,7 @@ def refine_topic(
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    """Silver rows without the storage partition column."""
-    return spark.read.parquet(path).drop(SILVER_DATE)
+    """Silver rows, with the day of processing by which they are stored."""
+    return spark.read.parquet(path)
 
 

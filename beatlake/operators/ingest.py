@@ -11,18 +11,6 @@ from beatlake.functions.payload import Topic, classify, raw_text
 DEAD_LETTER_COLUMNS = ("topic", "kafka_partition", "kafka_offset", "ingested_at", "raw_value")
 
 
-def unique_deliveries(envelope: DataFrame) -> DataFrame:
-    """One delivery per (partition, offset).
-
-    A broker record is identified by its partition and offset, and a replay
-    repeats the whole record (value and broker timestamp included), so the
-    copies are equal rows.  ``distinct`` is a hash aggregate keyed on the
-    columns with map-side combining: no sort, and replayed stretches collapse
-    before the shuffle.
-    """
-    return envelope.distinct()
-
-
 def bronze_rows(
     classified: DataFrame, topic: Topic, extra: tuple[tuple[str, T.DataType], ...] = ()
 ) -> DataFrame:

@@ -150,23 +150,18 @@ def refine_backlog(classified: DataFrame, topic: str, marker: dt.datetime) -> Da
     ).select(F.lit(topic).alias("topic"), "kafka_partition", "pending_records", "pending_deliveries", "oldest_pending", "latest_offset")
 
 
-def consumer_lag(envelope: DataFrame, topic: str, position: dt.datetime) -> DataFrame:
-    """Per broker partition: how many offsets the consumer is behind the broker's latest.
+def consumer_lag(envelope: DataFrame, stored: DataFrame, topic: str) -> DataFrame:
+    """Per broker partition: how many offsets the ingest stream is behind the broker's latest.
 
-    The consumer position is given as an arrival instant (for the batch
-    layers, the resume marker): everything delivered up to it counts as
-    consumed.  ``offset_lag`` is the latest offset minus the greatest
-    consumed offset (all offsets when nothing is consumed yet).
+    ``stored`` holds the broker identities of what the stream has written, as bronze rows
+    and as dead letters. Without any, all offsets up to the latest count as lag.
     """
-    consumed = F.col("timestamp") <= utc_literal(position)
-    per_partition = envelope.groupBy(F.col("partition").alias("kafka_partition")).agg(
-        F.max("offset").alias("latest_offset"),
-        F.max(F.when(consumed, F.col("offset"))).alias("consumed_offset"),
-    )
-    return per_partition.select(
+    latest = envelope.groupBy(F.col("partition").alias("kafka_partition")).agg(F.max("offset").alias("latest_offset"))
+    reached = stored.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("stored_offset"))
+    return latest.join(reached, "kafka_partition", "left").select(
         F.lit(topic).alias("topic"),
         "kafka_partition",
         "latest_offset",
-        "consumed_offset",
-        (F.col("latest_offset") - F.coalesce(F.col("consumed_offset"), F.lit(-1))).alias("offset_lag"),
+        "stored_offset",
+        (F.col("latest_offset") - F.coalesce(F.col("stored_offset"), F.lit(-1))).alias("offset_lag"),
     )

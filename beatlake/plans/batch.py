@@ -18,6 +18,7 @@ from beatlake.operators.ingest import bronze_rows
 from beatlake.plans.common import RUN_CLOCK, RUN_ID, SALT, classified, events
 from beatlake.plans.monitoring import run_log
 from beatlake.sinks.tables import new_run_dir
+from beatlake.sources.topics import read_topic
 
 CATCH_UP_STEP = dt.timedelta(minutes=5)
 
@@ -56,11 +57,9 @@ def resume_refine_page_views(spark: SparkSession, folder: str) -> DataFrame:
     and stay out even when delivered again later.
     """
     marker = runlog.resume_marker(run_log(spark, folder), "bronze", PAGE_VIEWS.name)
-    pv = events(spark, folder, PAGE_VIEWS)
-    after = pv.where(runlog.between("ingested_at", marker))
-    before = bronze_rows(classified(spark, folder, PAGE_VIEWS), PAGE_VIEWS).where(
-        F.col("ingested_at") <= utc_literal(marker)
-    )
+    after = events(spark, folder, PAGE_VIEWS).where(runlog.between("ingested_at", marker))
+    earlier = read_topic(spark, folder, PAGE_VIEWS).where(F.col("timestamp") <= utc_literal(marker))
+    before = earlier.select(F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"))
     fresh = refine.not_yet_refined(after, before)
     return refine.refine(fresh, PAGE_VIEWS, salt=SALT, run_id=RUN_ID, as_of=RUN_CLOCK)
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatlake.functions.payload import Topic
+from beatlake.functions.payload import Topic, classify
 from beatlake.operators.ingest import valid_events
 from beatlake.sources.topics import read_topic
 
@@ -25,10 +25,6 @@ def events(spark: SparkSession, folder: str, topic: Topic, columns: list[str] |
     return valid_events(read_topic(spark, folder, topic), topic, once=True, columns=columns)
 
 
-def classified(spark: SparkSession, folder: str, topic: Topic, *, once: bool = False) -> DataFrame:
+def classified(spark: SparkSession, folder: str, topic: Topic) -> DataFrame:
     """Deliveries of a topic with parsed payload and validity flag."""
-    from beatlake.functions.payload import classify
-    from beatlake.operators.ingest import unique_deliveries
-
-    env = read_topic(spark, folder, topic)
-    return classify(unique_deliveries(env) if once else env, topic)
+    return classify(read_topic(spark, folder, topic), topic)

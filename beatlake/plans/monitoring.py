@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from beatlake.functions.payload import ALL_TOPICS, CONSUMED, LISTENS, LOGINS, PAGE_VIEWS, STATUS_CHANGES
 from beatlake.operators import monitoring, runlog
+from beatlake.plans.bronze import ingest
 from beatlake.plans.common import classified, events
+from beatlake.sinks.tables import new_run_dir
 from beatlake.sources.tables import RUN_LOG_SCHEMA, read_widened
 from beatlake.sources.topics import read_topic
+from beatlake.streaming.ingest import read_bronze, read_dead_letters
 
 # Instant the dead-letter alert looks back from.
 ALERT_CLOCK = dt.datetime(2026, 3, 5, 12, 0, 0, tzinfo=dt.timezone.utc)
@@ -69,13 +73,12 @@ def refine_backlog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
-    """Offset lag per consumed topic and partition at the logged refinement position."""
-    log = run_log(spark, folder)
+    """Offset lag of the ingest stream behind each consumed topic, per partition, once it has caught up."""
+    run_dir = new_run_dir(spark, "lag")
     parts = []
-    for t in CONSUMED:
-        marker = runlog.resume_marker(log, "bronze", t.name)
-        parts.append(monitoring.consumer_lag(read_topic(spark, folder, t), t.name, marker))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for topic in CONSUMED:
+        paths = ingest(spark, folder, topic, run_dir)
+        written = [read_bronze(spark, paths.bronze, topic), read_dead_letters(spark, paths.dead_letters)]
+        valid, dead = (rows.select("kafka_partition", "kafka_offset") for rows in written)
+        parts.append(monitoring.consumer_lag(read_topic(spark, folder, topic), valid.union(dead), topic.name))
+    return reduce(DataFrame.union, parts)

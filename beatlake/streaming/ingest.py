@@ -10,6 +10,7 @@ delivery is lost or repeated.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,13 +96,17 @@ def start_ingest(
     return writer.start()
 
 
-def read_bronze(spark: SparkSession, path: str, topic: Topic, extra=()) -> DataFrame:
-    """Bronze rows of a topic in their declared column order."""
-    df = read_or_empty(spark, path, bronze_schema(topic, extra))
+def _arrived_since(table: DataFrame, since: dt.datetime | None) -> DataFrame:
+    return table if since is None else table.where(F.col(DATE_COL) >= F.lit(since.date()))
+
+
+def read_bronze(spark: SparkSession, path: str, topic: Topic, extra=(), since: dt.datetime | None = None) -> DataFrame:
+    """Bronze rows of a topic in their declared column order, from the day of ``since`` on if given."""
+    df = _arrived_since(read_or_empty(spark, path, bronze_schema(topic, extra)), since)
     return df.select(*topic.bronze_columns, *[n for n, _ in extra])
 
 
-def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
-    """Dead letters of a topic."""
+def read_dead_letters(spark: SparkSession, path: str, since: dt.datetime | None = None) -> DataFrame:
+    """Dead letters of a topic, from the day of ``since`` on if given."""
     schema = T.StructType(DEAD_LETTER_SCHEMA.fields + [T.StructField(DATE_COL, T.DateType()), T.StructField(BATCH_COL, T.LongType())])
-    return read_or_empty(spark, path, schema).select(*[f.name for f in DEAD_LETTER_SCHEMA.fields])
+    return _arrived_since(read_or_empty(spark, path, schema), since).select(*[f.name for f in DEAD_LETTER_SCHEMA.fields])

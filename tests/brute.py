@@ -65,6 +65,8 @@ def parse(value: bytes | None, types: dict) -> dict | None:
             if type(v) is not bool:
                 return None
         else:
+            if isinstance(v, (dict, list)):
+                return None
             if not isinstance(v, str):
                 v = json.dumps(v, separators=(",", ":"))
         out[name] = v

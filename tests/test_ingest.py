@@ -84,7 +84,9 @@ def test_dead_letter_raw_text(spark, folder):
 
 def test_only_a_lone_well_formed_object_is_valid(spark):
     texts = {'{"ts": 1}': True, ' {} ': True, '{"ts": 1} xyz': False, '{"ts": 1}{"ts": 2}': False, "{'ts': 1}": False, '{"ts": 1},{"ts": 2}': False,
-             '{"ts": "a"}': False, "": False, " ": False, "null": False, "42": False, "[]": False, "[{}]": False, '{"ts": 1': False}
+             '{"ts": "a"}': False, "": False, " ": False, "null": False, "42": False, "[]": False, "[{}]": False, '{"ts": 1': False,
+             '{"city": {"name": "Bath"}}': False, '{"city": ["Bath"]}': False, '{"city": []}': False, '{"city": "{Bath}"}': True, '{"city": "[1]"}': True,
+             '{"city": true}': True, '{"other": {"city": "Bath"}}': True}
     rows = spark.createDataFrame([(0, i, None, t.encode()) for i, t in enumerate(texts)], ENVELOPE_SCHEMA)
     found = {r.kafka_offset: r._valid for r in classify(rows, LISTENS).collect()}
     assert {t: found[i] for i, t in enumerate(texts)} == texts

@@ -7,6 +7,7 @@ import os
 
 import pyarrow.parquet as pq
 
+from beatlake.operators import monitoring as operators
 from beatlake.plans import kpis, monitoring
 from tests import brute
 from tests.helpers import expected, rows_of
@@ -146,3 +147,21 @@ def test_sliding_kpis_event_time(spark, folder):
     want = _sliding(_kpi_fields(folder), clock="event")
     df = kpis.sliding_kpis_event_time(spark, folder)
     assert rows_of(df) == expected(want, df.columns)
+
+
+def test_consumer_lag_counts_offsets_not_yet_stored(spark):
+    envelope = spark.createDataFrame([(0, 3), (0, 9), (1, 4), (2, 7)], "partition int, offset long")
+    stored = spark.createDataFrame([(0, 3), (0, 5), (2, 7)], "kafka_partition int, kafka_offset long")
+    lag = {r.kafka_partition: (r.stored_offset, r.offset_lag) for r in operators.consumer_lag(envelope, stored, "t").collect()}
+    assert lag == {0: (5, 4), 1: (None, 5), 2: (7, 0)}
+
+
+def test_consumer_lag_is_zero_after_ingest(spark, folder):
+    latest = {}
+    for topic, table in (("listen_events", "listen_topic"), ("page_view_events", "page_view_topic")):
+        for d in brute.deliveries(folder, table):
+            key = topic, d["partition"]
+            latest[key] = max(latest.get(key, -1), d["offset"])
+    found = monitoring.consumer_lag(spark, folder).collect()
+    assert {(r.topic, r.kafka_partition): r.latest_offset for r in found} == latest
+    assert all(r.offset_lag == 0 for r in found)

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from beatlake.operators.dimensions import scd2_apply
 from beatlake.plans import gold, silver
@@ -30,11 +31,17 @@ def test_zip_and_coordinates(spark):
     assert [tuple(r) for r in got] == [("028**", -71.6, 41.3), ("12**", None, None), (None, 0.1, -0.1)]
 
 
-def test_refined_rows_drop_identifiers(spark, folder):
-    df = silver.refine_page_view_silver(spark, folder)
+@pytest.mark.parametrize("query, table", [
+    (silver.refine_listen_silver, "listen_topic"),
+    (silver.refine_page_view_silver, "page_view_topic"),
+    (silver.account_auth_silver, "auth_topic"),
+    (silver.account_status_silver, "status_change_topic"),
+])
+def test_refined_rows_drop_identifiers(spark, folder, query, table):
+    df = query(spark, folder)
     assert not {"userId", "firstName", "lastName"} & set(df.columns)
     want = []
-    for r in brute.valid_rows(folder, "page_view_topic", once=True):
+    for r in brute.valid_rows(folder, table, once=True):
         want.append({"kafka_partition": r["kafka_partition"], "kafka_offset": r["kafka_offset"],
                      "user_pseudo_id": brute.pseudo(r["userId"]),
                      "zip": None if r["zip"] is None else r["zip"][:3] + "**",
