@@ -27,9 +27,11 @@ _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly over their range."""
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return values ^ (values >> np.uint64(32))
+    values = values ^ (values >> np.uint64(32))
+    for _ in range(2):
+        values *= np.uint64(0xD6E8FEB86659FD93)
+        values ^= values >> np.uint64(32)
+    return values
 
 
 def powers(count: int) -> tuple[np.ndarray, np.ndarray]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +26,15 @@ def compact_windows(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndar
     All sequences within a node's bounds that hold its lowest value share it as their min-hash.
     Of equal values, the first counts as the lowest.
     """
-    found, todo = [], [(0, len(values))]
+    found, todo = [], [(0, len(values))] if len(values) >= least else []
     while todo:
         left, right = todo.pop()
-        if right - left >= least:
-            low = left + int(values[left:right].argmin())
-            found.append((left, low, right))
-            todo += ((left, low), (low + 1, right))
+        low = left + int(values[left:right].argmin())
+        found.append((left, low, right))
+        if low - left >= least:
+            todo.append((left, low))
+        if right - low > least:
+            todo.append((low + 1, right))
     return tuple(np.array(found, np.int64).reshape(-1, 3).T)
 
 
@@ -67,18 +70,24 @@ def least_share(similarity: float) -> float:
     return 2 * similarity / (1 + similarity)
 
 
-def shared_passage(a: np.ndarray, b: np.ndarray, similarity: float) -> tuple[int, int] | None:
+def shared_passage(a: list[int], b: list[int], similarity: float) -> tuple[int, int] | None:
     """The longest passage of a that is similar to one of b, as (start, end), or None."""
-    share = least_share(similarity)
-    level = np.concatenate([[0], np.cumsum(np.isin(a, b) - share)])
-    length = np.arange(len(level)) - np.arange(len(level))[:, None]
-    length[(level < level[:, None] - 1e-9) | (length < SHINGLES)] = 0
-    start, end = np.unravel_index(length.argmax(), length.shape)
-    if not length[start, end]:
+    share, held = least_share(similarity), set(b)
+    # A part of a has enough in common with b where the level does not fall from its start to its end.
+    level = list(accumulate(((token in held) - share for token in a), initial=0.0))
+    lowest_yet, highest_left = list(accumulate(level, min)), list(accumulate(reversed(level), max))[::-1]
+    start = end = first = 0
+    for last, high in enumerate(highest_left):
+        while high < lowest_yet[first] - 1e-9:
+            first += 1
+        if last - first > end - start:
+            start, end = first, last
+    if end - start < SHINGLES:
         return None
-    there = np.flatnonzero(np.isin(b, a[start:end]))
-    part, other = set(a[start:end].tolist()), set(b[there[0] : there[-1] + 1].tolist())
-    return (int(start), int(end)) if len(part & other) >= similarity * len(part | other) else None
+    part = set(a[start:end])
+    there = [i for i, token in enumerate(b) if token in part]
+    other = set(b[there[0] : there[-1] + 1])
+    return (start, end) if len(part & other) >= similarity * len(part | other) else None
 
 
 def _candidates(tokens: list[np.ndarray], places: np.ndarray) -> set[tuple[int, int]]:
@@ -111,7 +120,8 @@ def _compare(similarity: float):
             group = group.sort_by([("id", "ascending"), ("first", "ascending")])
             ids, firsts, places = (group[c].to_numpy() for c in ("id", "first", "place"))
             tokens = [np.frombuffer(t, np.uint32).astype(np.uint64) for t in group["tokens"].to_pylist()]
-            sets = [set(t.tolist()) for t in tokens]
+            lists = [t.tolist() for t in tokens]
+            sets = list(map(set, lists))
             whole = -1
             for later, earlier in sorted(_candidates(tokens, places)):
                 # Once all of a window is known to repeat something, no other source is needed.
@@ -121,7 +131,7 @@ def _compare(similarity: float):
                 spare = len(tokens[later]) - len(sets[later])
                 if len(sets[later] & sets[earlier]) + spare < least * SHINGLES:
                     continue
-                if found := shared_passage(tokens[later], tokens[earlier], similarity):
+                if found := shared_passage(lists[later], lists[earlier], similarity):
                     out.append((ids[later], firsts[later] + found[0], firsts[later] + found[1], ids[earlier]))
                     whole = later if found[1] - found[0] == len(tokens[later]) else -1
             if len(out) > 50_000:
