@@ -57,6 +57,19 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield settled_runs(list(map(np.concatenate, zip(*found))))
 
 
+def _gathered(small: Iterator[pa.RecordBatch], rows: int = 20_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in fewer batches."""
+    held, count = [], 0
+    for batch in small:
+        held.append(batch)
+        count += len(batch)
+        if count >= rows:
+            yield pa.concat_batches(held)
+            held, count = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for id, text, found in zip(batch["id"].to_pylist(), batch["text"], batch["runs"]):
@@ -73,15 +86,19 @@ def least_share(similarity: float) -> float:
 def shared_passage(a: list[int], b: list[int], similarity: float) -> tuple[int, int] | None:
     """The longest passage of a that is similar to one of b, as (start, end), or None."""
     share, held = least_share(similarity), set(b)
+    common = [token in held for token in a]
     # A part of a has enough in common with b where the level does not fall from its start to its end.
-    level = list(accumulate(((token in held) - share for token in a), initial=0.0))
-    lowest_yet, highest_left = list(accumulate(level, min)), list(accumulate(reversed(level), max))[::-1]
     start = end = first = 0
-    for last, high in enumerate(highest_left):
-        while high < lowest_yet[first] - 1e-9:
-            first += 1
-        if last - first > end - start:
-            start, end = first, last
+    if sum(common) >= share * len(a) - 1e-9:
+        end = len(a)
+    else:
+        level = list(accumulate((shared - share for shared in common), initial=0.0))
+        lowest_yet, highest_left = list(accumulate(level, min)), list(accumulate(reversed(level), max))[::-1]
+        for last, high in enumerate(highest_left):
+            while high < lowest_yet[first] - 1e-9:
+                first += 1
+            if last - first > end - start:
+                start, end = first, last
     if end - start < SHINGLES:
         return None
     part = set(a[start:end])
@@ -117,7 +134,6 @@ def _compare(similarity: float):
         out: list[tuple[int, int, int, int]] = []
         least = least_share(similarity)
         for group in groups(batches, "gram"):
-            group = group.sort_by([("id", "ascending"), ("first", "ascending")])
             ids, firsts, places = (group[c].to_numpy() for c in ("id", "first", "place"))
             tokens = [np.frombuffer(t, np.uint32).astype(np.uint64) for t in group["tokens"].to_pylist()]
             lists = [t.tolist() for t in tokens]
@@ -173,8 +189,8 @@ def similar_passages(documents: DataFrame, key: str = "doc_id", text: str = "tex
     settled = settle(texts.mapInArrow(_cut, SCHEMA))
     whole = settled.where(F.col("kind") == REPEATED).select("id", F.col("first").alias("start"), (F.col("first") + F.col("last")).alias("end"), F.col("gram").alias("source"))
     asked = settled.where(F.col("kind") == OPEN).groupBy("id").agg(F.collect_list(F.struct("gram", "first", "last", "place")).alias("runs"))
-    contexts = texts.join(asked, "id").mapInArrow(_contexts, "gram bigint, id bigint, first bigint, place smallint, tokens binary")
-    near = contexts.repartition("gram").sortWithinPartitions("gram").mapInArrow(_compare(similarity), "id bigint, start bigint, end bigint, source bigint")
+    contexts = texts.join(asked, "id").mapInArrow(lambda rows: _gathered(_contexts(rows)), "gram bigint, id bigint, first bigint, place smallint, tokens binary")
+    near = contexts.repartition("gram").sortWithinPartitions("gram", "id", "first").mapInArrow(_compare(similarity), "id bigint, start bigint, end bigint, source bigint")
     hits = whole.unionByName(near).groupBy("id").agg(F.collect_list(F.struct("start", "end", "source")).alias("hits"))
-    found = hits.mapInArrow(_merge, "id bigint, start bigint, end bigint, source bigint")
+    found = hits.mapInArrow(lambda rows: _gathered(_merge(rows)), "id bigint, start bigint, end bigint, source bigint")
     return found.select(F.col("id").alias(key), F.col("start").alias("start_word"), F.col("end").alias("end_word"), F.col("source").alias("source_id"))
