@@ -101,7 +101,7 @@ BY_NAME = {t.name: t for t in ALL_TOPICS}
 
 # Options that make from_json strict about numbers: quoted "NaN"/"Infinity"
 # are text, not numbers, so they make a numeric field ill-typed.
-_PARSE_OPTIONS = {
+PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
     "allowNonNumericNumbers": "false",
@@ -125,7 +125,7 @@ def parse_alone(text: Column, fields: list[T.StructField]) -> Column:
         T.StructField("end", T.IntegerType()),
         T.StructField(CORRUPT, T.StringType()),
     ])
-    return F.from_json(F.concat(F.lit('{"objects":['), text, F.lit('],"end":1}')), schema, _PARSE_OPTIONS)
+    return F.from_json(F.concat(F.lit('{"objects":['), text, F.lit('],"end":1}')), schema, PARSE_OPTIONS)
 
 
 def nested_in(text: Column, payload: Column, names: list[str]) -> Column:

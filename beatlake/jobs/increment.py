@@ -137,12 +137,20 @@ def run_increment(
         require(outcomes, "NOT passed", "quality gate")
         log.record(bucket=gold.BUCKET, table=QUALITY_GATE, lower=passed, upper=as_of, row_count=judged,
                    status=runlog.SUCCESS, processed_at=as_of)
-    listens = read_silver(spark, lake.silver(LISTENS)) if exists(spark, lake.silver(LISTENS)) else None
-    views = read_silver(spark, lake.silver(PAGE_VIEWS)) if exists(spark, lake.silver(PAGE_VIEWS)) else None
     out = dict(refined)
-    if listens is not None:
+    if exists(spark, lake.silver(LISTENS)):
+        listens = read_silver(spark, lake.silver(LISTENS))
         out["dim_song"] = gold.load_dim_song(spark, listens, path=lake.gold("dim_song"), log=log, as_of=as_of)
         out["dim_user"] = gold.load_dim_user(spark, listens, path=lake.gold("dim_user"), log=log, as_of=as_of)
+    return out | recompute_facts(spark, lake, log, as_of)
+
+
+def recompute_facts(spark: SparkSession, lake: Lake, log: RunLog, as_of: dt.datetime) -> dict[str, int]:
+    """Bring the three facts up to date with silver; returns the rows written of each."""
+    listens = read_silver(spark, lake.silver(LISTENS)) if exists(spark, lake.silver(LISTENS)) else None
+    views = read_silver(spark, lake.silver(PAGE_VIEWS)) if exists(spark, lake.silver(PAGE_VIEWS)) else None
+    out = {}
+    if listens is not None:
         out["fact_top_content_5min"] = gold.recompute_top_content(
             spark, listens, path=lake.gold("fact_top_content_5min"), log=log, as_of=as_of)
     if views is not None:

@@ -71,3 +71,36 @@ def session_summary(page_views: DataFrame, salt: str) -> DataFrame:
         "songs_started",
         "errors",
     )
+
+
+#: Account changes that users go through with in two pages: the opening and the confirming one.
+FUNNELS = {
+    "upgrade": ("Upgrade", "Submit Upgrade"),
+    "downgrade": ("Downgrade", "Submit Downgrade"),
+    "cancel": ("Cancel", "Cancellation Confirmation"),
+}
+
+
+def account_funnels(page_views: DataFrame) -> DataFrame:
+    """Per funnel and UTC date of entry: sessions that open the change and those that confirm it.
+
+    A session (user and session id) enters at its earliest view of the opening page and
+    completes with a confirmation at that time or later. All funnels come from one grouping.
+    """
+    ts, page = F.col("ts"), F.col("page")
+    known = F.col("userId").isNotNull() & F.col("sessionId").isNotNull() & epoch_millis(ts).isNotNull()
+    pages = [name for steps in FUNNELS.values() for name in steps]
+    sessions = page_views.where(known & page.isin(pages)).groupBy("userId", "sessionId").agg(
+        *[F.min(F.when(page == opening, ts)).alias(f"{funnel}_opened") for funnel, (opening, _) in FUNNELS.items()],
+        *[F.max(F.when(page == confirming, ts)).alias(f"{funnel}_confirmed") for funnel, (_, confirming) in FUNNELS.items()],
+    )
+    steps = [
+        F.struct(F.lit(f).alias("funnel"), F.col(f"{f}_opened").alias("opened"), F.col(f"{f}_confirmed").alias("confirmed"))
+        for f in FUNNELS
+    ]
+    entered = sessions.select(F.inline(F.array(*steps))).where(F.col("opened").isNotNull())
+    return (
+        entered.groupBy("funnel", utc_date(epoch_millis(F.col("opened"))).alias("entry_date"))
+        .agg(F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("confirmed") >= F.col("opened")).alias("completed"))
+        .withColumn("completed_pct", F.lit(100.0) * F.col("completed") / F.col("sessions"))
+    )

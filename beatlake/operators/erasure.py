@@ -59,3 +59,19 @@ def doomed_dead_letters(dead: DataFrame, users: DataFrame) -> DataFrame:
     named = dead.select("kafka_partition", "kafka_offset", F.explode(dead_letter_user_ids(dead)).alias("id_text"))
     texts = users.select(F.col("user_id").cast("string").alias("id_text"))
     return named.join(texts, "id_text", "left_semi").select("kafka_partition", "kafka_offset").distinct()
+
+
+def audit(requests: DataFrame, erased: DataFrame, beyond: DataFrame) -> DataFrame:
+    """Per request, the rows still held of its user; null counts where the request names none.
+
+    ``erased`` and ``beyond`` are reports over the layers that the erasure cleans, and over
+    account topics (as bronze and dead letters) and gold tables (as silver) that it leaves alone.
+    """
+    left = erased.select("user_id", sum(F.col(c) for c in REPORT_COLUMNS[2:]).alias("erased_layer_rows"))
+    outside = beyond.select(
+        "user_id", (F.col("bronze_rows") + F.col("dead_letter_rows")).alias("account_rows"), F.col("silver_rows").alias("gold_rows")
+    )
+    counts = ["erased_layer_rows", "account_rows", "gold_rows"]
+    return requests.join(left.join(outside, "user_id"), "user_id", "left").select(
+        "request_id", "user_id", "requested_at", "channel", *counts, (sum(F.col(c) for c in counts) == 0).alias("is_free")
+    )

@@ -11,10 +11,12 @@ hashed per group, not per row.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatlake.functions.clocks import utc_date
 from beatlake.functions.keys import song_id
 from beatlake.functions.privacy import pseudonym
 
@@ -167,3 +169,40 @@ def health_ratios(health: DataFrame) -> DataFrame:
         F.try_divide(F.col("paid_users").cast("double"), F.col("free_users").cast("double")).alias("paid_free_ratio"),
         F.try_divide(F.col("total_errors") * F.lit(100.0), F.col("total_page_views").cast("double")).alias("error_rate"),
     )
+
+
+def activity_by_plan(activity: DataFrame, dim_user: DataFrame) -> DataFrame:
+    """Per UTC date, plan and gender that users had at the time: active users and their activity.
+
+    Of several dimension versions valid at a window, the latest start wins, then the smallest
+    level and gender (nulls last). Windows without user or valid version have neither. Rows are added per
+    user and window before the join, so one user's windows, and the anonymous ones, stay few.
+    """
+    keys = ["user_pseudo_id", "window_start"]
+    per_window = activity.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in ACTIVITY_MEASURES])
+    versions = dim_user.select(F.col("user_pseudo_id").alias("_user"), "level", "gender", "start_date", "end_date").distinct()
+    valid = (F.col("start_date") <= F.col("window_start")) & (F.col("end_date").isNull() | (F.col("end_date") > F.col("window_start")))
+    preference = F.struct(
+        -F.unix_micros("start_date"), F.col("level").isNull(), F.col("level"), F.col("gender").isNull(), F.col("gender")
+    )
+    described = (
+        per_window.join(versions, (F.col("user_pseudo_id") == F.col("_user")) & valid, "left")
+        .groupBy(*keys)
+        .agg(F.min_by(F.struct("level", "gender"), preference).alias("v"), *[F.first(m).alias(m) for m in ACTIVITY_MEASURES])
+    )
+    return described.groupBy(
+        utc_date(F.col("window_start")).alias("activity_date"), F.col("v.level").alias("level"), F.col("v.gender").alias("gender")
+    ).agg(F.count_distinct("user_pseudo_id").alias("active_users"), *[F.sum(m).alias(m) for m in ACTIVITY_MEASURES])
+
+
+def window_totals(activity: DataFrame, health: DataFrame, plays: DataFrame) -> DataFrame:
+    """One row per window that any of the three facts holds; measures of an absent fact are 0."""
+    counted = F.count(F.lit(1))
+    parts = [
+        activity.groupBy("window_start").agg(counted.alias("activity_rows"), *[F.sum(m).alias(m) for m in ACTIVITY_MEASURES]),
+        health.select("window_start", "active_users", "paid_users", "free_users", "total_errors"),
+        plays.groupBy("window_start").agg(counted.alias("songs"), F.sum("play_count").alias("play_count")),
+    ]
+    measures = [c for part in parts for c in part.columns[1:]]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return rows.groupBy("window_start").agg(*[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in measures])

@@ -23,3 +23,8 @@ def session_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row per user session from page views: span, page views, songs started, errors."""
     cols = ["userId", "sessionId", "ts", "page", "status"]
     return accounts.session_summary(events(spark, folder, PAGE_VIEWS, cols), SALT)
+
+
+def account_funnels_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions that open the upgrade, downgrade or cancel page, and how many go through with it."""
+    return accounts.account_funnels(events(spark, folder, PAGE_VIEWS, ["userId", "sessionId", "ts", "page"]))

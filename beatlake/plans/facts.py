@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 from beatlake.functions.clocks import epoch_millis, utc_literal
 from beatlake.functions.keys import song_id
 from beatlake.functions.payload import LISTENS, PAGE_VIEWS
+from beatlake.jobs.gold import read_fact
+from beatlake.jobs.increment import Lake, recompute_facts
+from beatlake.jobs.refine import refine_topic
+from beatlake.jobs.runlog import RunLog
 from beatlake.operators import dimensions, facts, ranking
-from beatlake.plans.common import SALT, events
+from beatlake.operators.ingest import bronze_rows
+from beatlake.plans.common import RUN_CLOCK, SALT, classified, events
+from beatlake.sinks.tables import new_run_dir
 from beatlake.sources.tables import (
     DIM_SONG_SCHEMA,
+    DIM_USER_SCHEMA,
     PLATFORM_HEALTH_SCHEMA,
     SONG_PLAYS_SCHEMA,
     USER_ACTIVITY_SCHEMA,
@@ -145,3 +152,30 @@ def song_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
 def top_artists_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Ten most played artists per UTC event date, with their distinct listeners."""
     return ranking.top_artists_daily(events(spark, folder, LISTENS, ["artist", "userId", "ts"]), k=10)
+
+
+def activity_by_plan_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily activity by the plan and gender that each user had at the time, from the stored star schema."""
+    activity = read_widened(spark, folder, "user_activity_prior", USER_ACTIVITY_SCHEMA)
+    return facts.activity_by_plan(activity, read_widened(spark, folder, "dim_user_prior", DIM_USER_SCHEMA))
+
+
+def gold_facts_repeated_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals per window of the three facts after two runs that cut through the same windows.
+
+    Even broker partitions land before the first run and odd ones, often with earlier stamps,
+    before the second. The second run is then repeated, which changes nothing.
+    """
+    lake = Lake(new_run_dir(spark, "repeated-runs"))
+    log = RunLog(spark, lake.run_log)
+    bronze = {t: bronze_rows(classified(spark, folder, t), t) for t in (LISTENS, PAGE_VIEWS)}
+    landed = F.col("kafka_partition") % 2 == 0
+    for run, (arrived, delay) in enumerate([(landed, 0), (F.lit(True), 5), (F.lit(True), 10)], start=1):
+        as_of = RUN_CLOCK + dt.timedelta(minutes=delay)
+        for topic, rows in bronze.items():
+            refine_topic(spark, topic, rows.where(arrived), silver_path=lake.silver(topic), vault_path=None, log=log,
+                         salt=SALT, run_id=f"run-{run:04}", as_of=as_of)
+        recompute_facts(spark, lake, log, as_of)
+    stored = {"fact_user_activity_5min": USER_ACTIVITY_SCHEMA, "fact_platform_health_5min": PLATFORM_HEALTH_SCHEMA,
+              "fact_top_content_5min": SONG_PLAYS_SCHEMA}
+    return facts.window_totals(*[read_fact(spark, lake.gold(name), schema) for name, schema in stored.items()])

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from beatlake.functions.payload import ALL_TOPICS, CONSUMED, LISTENS, LOGINS, PAGE_VIEWS, STATUS_CHANGES
-from beatlake.operators import monitoring, runlog
+from beatlake.operators import dead_letters, monitoring, runlog
 from beatlake.plans.bronze import ingest
 from beatlake.plans.common import classified, events
 from beatlake.sinks.tables import new_run_dir
@@ -82,3 +82,8 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
         valid, dead = (rows.select("kafka_partition", "kafka_offset") for rows in written)
         parts.append(monitoring.consumer_lag(read_topic(spark, folder, topic), valid.union(dead), topic.name))
     return reduce(DataFrame.union, parts)
+
+
+def dead_letter_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Why the deliveries of all topics were rejected, per hour, with the fields at fault."""
+    return dead_letters.causes_by_hour({t: classified(spark, folder, t) for t in ALL_TOPICS})
