@@ -193,7 +193,7 @@ def sorted_suffixes(data: np.ndarray, starts: np.ndarray, limit: int) -> tuple[n
         order, width = merged, 2 * width
     shared = np.zeros(count, np.int64)
     for start in range(1, count, 10_000):
-        part = order[start - 1 : start + 9_999]
+        part = order[start - 1 : start + 10_000]
         rows = data[starts[part][:, None] + np.arange(limit)]
         differ = rows[1:] != rows[:-1]
         shared[start : start + len(differ)] = np.where(differ.any(axis=1), differ.argmax(axis=1), limit)

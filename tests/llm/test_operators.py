@@ -127,6 +127,15 @@ def test_suffixes_are_sorted():
     assert all(len(os.path.commonprefix(pair)) == n for pair, n in zip(zip(found, found[1:]), shared[1:]))
 
 
+@pytest.mark.parametrize("letters", [1, 2])
+def test_many_suffixes_are_sorted(letters):
+    data = np.random.default_rng(1).integers(97, 97 + letters, 20_100).astype(np.uint8)
+    order, shared = repeated_bytes.sorted_suffixes(data, np.arange(20_050), 30)
+    found = [data[i : i + 30].tobytes() for i in order]
+    assert found == sorted(found)
+    assert [len(os.path.commonprefix(pair)) for pair in zip(found, found[1:])] == shared[1:].tolist()
+
+
 def test_similar_passages_cover_exact_and_changed_ones(documents, empty):
     found = {(r.doc_id, r.source_id): (r.start_word, r.end_word) for r in similar_passages.similar_passages(documents).collect()}
     assert found[1, 0] == (0, 300) and found[2, 0] == (0, 300)
