@@ -119,17 +119,20 @@ class FieldModel:
         matched = {n.key for n in nodes if n.label}
         own[[n.key not in matched for n in nodes], 1:] = -30
         fixed = np.array([n.label for n in nodes])
-        own[fixed > 0] = -30
+        # However many repetitions speak against a match, it stays certain.
+        own[fixed > 0] = -np.inf
         own[fixed > 0, fixed[fixed > 0]] = 0
-        edges, last, first = [(i, i + 1, 0) for i in range(len(nodes) - 1)], {}, {}
+        edges, last, first = {(i, i + 1, 0) for i in range(len(nodes) - 1)}, {}, {}
         for i, node in enumerate(nodes):
-            edges += {(j, i, 1) for j in (last.get(node.key), first.get(node.key)) if j is not None}
-            last[node.key] = i
             if node.label:
                 first.setdefault(node.key, i)
+        # The first match may stand later: a link to it spares its repetitions the way from one to the next.
+        for i, node in enumerate(nodes):
+            edges |= {(min(i, j), max(i, j), 1) for j in (last.get(node.key), first.get(node.key)) if j not in (None, i)}
+            last[node.key] = i
         if not edges:
             return own.argmax(1)
-        a, b, kind = np.array(edges).T
+        a, b, kind = np.array(sorted(edges)).T
         source, target = np.concatenate([a, b]), np.concatenate([b, a])
         back = np.roll(np.arange(len(source)), len(edges))
         potential = np.exp(np.stack([self.chain, self.skip]))[np.concatenate([kind, kind])]

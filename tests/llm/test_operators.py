@@ -178,6 +178,14 @@ def test_personal_data_and_what_repeats_it(spark, documents):
     assert personal_data.with_personal_data(documents, model).where("size(personal_data) = 0").count() == 13
 
 
+def test_numbers_long_before_their_first_match_are_found(spark):
+    # Made-up numbers.
+    text = "Call 988 555-2485 now. " * 20 + "From abroad: +1 (988) 555-2485."
+    rows = spark.createDataFrame([(1, text), (2, "Order 555-2485 998")], "doc_id bigint, text string")
+    base, added = personal_data.find(text, personal_data.fit_field(rows))
+    assert [s.kind for s in base] == ["phone"] and [s.kind for s in added] == ["phone"] * 20
+
+
 def test_urls_follow_given_rules_then_mined_ones(spark):
     rules = [url_rules.Rule("com", "/", "allow"), url_rules.Rule("com", "/ads/", "block")]
     urls = [f"http://a{i % 3}.com/{part}/{i}" for i in range(60) for part in ("ads", "news")]
