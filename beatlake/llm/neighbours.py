@@ -91,17 +91,17 @@ def nearest_neighbours(
             if asks.all() or not asks.any():
                 continue
             values = group["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-            others, other_ids = values[~asks], ids[~asks]
+            # Rows with equal keys must not crowd out others: the nearest stands for all.
+            order = np.argsort(ids[~asks], kind="stable")
+            others = values[~asks][order]
+            other_ids, starts = np.unique(ids[~asks][order], return_index=True)
             found = []
             for query, own in zip(values[asks], ids[asks]):
-                away = np.sqrt(((others - query) ** 2).sum(axis=1))
+                away = np.minimum.reduceat(np.sqrt(((others - query) ** 2).sum(axis=1)), starts)
                 away[other_ids == own] = np.inf
                 near = np.flatnonzero(away <= np.partition(away, min(count, len(away)) - 1)[min(count, len(away)) - 1])
                 near = near[np.lexsort((other_ids[near], away[near]))]
-                near = near[np.isfinite(away[near])]
-                # Rows with equal keys must not crowd out others.
-                _, first = np.unique(other_ids[near], return_index=True)
-                near = near[np.sort(first)][:count]
+                near = near[np.isfinite(away[near])][:count]
                 found.append((np.full(len(near), own), other_ids[near], away[near]))
             yield pa.RecordBatch.from_pydict(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 

@@ -216,3 +216,10 @@ def test_neighbours_recall_and_order(spark):
         hits += len({i for _, i, _ in own} & set(np.lexsort((np.arange(400), away))[:10].tolist()))
     assert hits >= 0.9 * 200
     assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == 0] == list(range(50, 60))
+
+
+def test_repeated_vectors_do_not_crowd_out_neighbours(spark):
+    rows = [(i, [1.0, i / 1000]) for i in range(20)]
+    vectors = spark.createDataFrame(rows + [rows[1]] * 30, "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id = 0")).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == list(range(1, 11))
