@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +11,13 @@ from pyspark.sql import functions as F
 
 from beatlake.llm.near_duplicates import WORDS_PER_SHINGLE, groups, mixed, shingle_sequence
 from beatlake.llm.repeated_bytes import OPEN, REPEATED, SCHEMA, Hashed, merged, settle, settled_runs
+from beatlake.llm.tables import stored
 
 #: Words of a passage at least, the shingles that they make, and hash functions by which passages are looked up.
 PASSAGE, HASHES = 50, 3
 SHINGLES = PASSAGE - WORDS_PER_SHINGLE + 1
-#: Hash functions by which windows with the same least shingle are told apart, on either side of it.
-SIDES = 2
+#: Windows with the same lowest shingle that a task holds at most, halved: more are compared block by block.
+BLOCK = 1_000
 
 
 def compact_windows(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,78 +78,117 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"gram": rows["gram"], "id": pa.array([id] * len(rows), pa.int64()), "first": rows["first"], "place": rows["place"], "tokens": pa.array(parts, pa.binary())})
 
 
-def least_share(similarity: float) -> float:
-    """The share of their members that sets of equal size with a Jaccard similarity have in common."""
-    return 2 * similarity / (1 + similarity)
-
-
-def shared_passage(a: list[int], b: list[int], similarity: float) -> tuple[int, int] | None:
-    """The longest passage of a that is similar to one of b, as (start, end), or None."""
-    share, held = least_share(similarity), set(b)
-    common = [token in held for token in a]
-    # A part of a has enough in common with b where the level does not fall from its start to its end.
-    start = end = first = 0
-    if sum(common) >= share * len(a) - 1e-9:
-        end = len(a)
-    else:
-        level = list(accumulate((shared - share for shared in common), initial=0.0))
-        lowest_yet, highest_left = list(accumulate(level, min)), list(accumulate(reversed(level), max))[::-1]
-        for last, high in enumerate(highest_left):
-            while high < lowest_yet[first] - 1e-9:
-                first += 1
-            if last - first > end - start:
-                start, end = first, last
-    if end - start < SHINGLES:
+def _any_parts(a: np.ndarray, b: np.ndarray, similarity: float) -> tuple[int, int] | None:
+    """What `similar_part` returns, by comparing all parts of a with all parts of b."""
+    distinct, values = np.unique(np.concatenate([a, b]), return_inverse=True)
+    held = []
+    for part in (values[: len(a)], values[len(a) :]):
+        counts = np.zeros((len(part) + 1, len(distinct)), np.int16)
+        counts[np.arange(len(part)) + 1, part] = 1
+        counts = counts.cumsum(axis=0)
+        start, end = np.triu_indices(len(part) + 1, SHINGLES)
+        held.append((start, end, (counts[end] > counts[start]).astype(np.float32)))
+    (start, end, ours), (_, _, theirs) = held
+    shared, size, weight = ours @ theirs.T, ours.sum(1)[:, None], (1 + similarity) / similarity
+    tight = (theirs[:, values[start]] * theirs[:, values[end - 1]]).T > 0
+    tight |= (shared * weight / 2 >= size - 1e-3) | (end - start == SHINGLES)[:, None]
+    alike = (tight & (shared * weight >= size + theirs.sum(1) - 1e-3)).any(axis=1)
+    return (int(start[alike].min()), int(end[alike].max())) if alike.any() else None
+
+
+def similar_part(a: np.ndarray, b: np.ndarray, similarity: float, tried: set[bytes] | None = None) -> tuple[int, int] | None:
+    """(start, end) of the passages in a that are similar to one in b, or None.
+
+    Any two passages of a window overlap, so together they are one. A passage reaches beyond
+    its shared shingles to its least length, or as far as half of the unmatched ones that the
+    similarity allows both passages. `tried` collects how shared shingles lie to each other;
+    what lies like an earlier b gives nothing new, and None.
+    """
+    places = {token: i for i, token in enumerate(b.tolist())}
+    there = np.array([places.get(token, -1) for token in a.tolist()])
+    at = np.flatnonzero(there >= 0)
+    there = there[at]
+    if len(places) < len(b) or len(set(a.tolist())) < len(a) or (there[1:] < there[:-1]).any():
+        return _any_parts(a, b, similarity)
+    if not len(at):
+        return None
+    if tried is not None:
+        if (key := np.concatenate([at, there - there[0]]).tobytes()) in tried:
+            return None
+        tried.add(key)
+    # Sizes of both passages together, if they share the shingles from one (row) to another (column).
+    count = np.arange(len(at))
+    both = np.floor((count - count[:, None] + 1) * (1 + similarity) / similarity + 1e-9)
+    own = at - at[:, None] + 1
+    most = both - np.maximum(there - there[:, None] + 1, SHINGLES)
+    first, last = np.nonzero(np.triu(most >= np.maximum(own, SHINGLES)))
+    if not len(first):
         return None
-    part = set(a[start:end])
-    there = [i for i, token in enumerate(b) if token in part]
-    other = set(b[there[0] : there[-1] + 1])
-    return (start, end) if len(part & other) >= similarity * len(part | other) else None
+    own, most, both = own[first, last], most[first, last], both[first, last]
+    more = np.maximum(np.minimum(most, np.maximum(both // 2, SHINGLES)) - own, 0)
+    return max(0, int((at[first] - more).min())), min(len(a), int((at[last] + 1 + more).max()))
 
 
-def _candidates(tokens: list[np.ndarray], places: np.ndarray) -> set[tuple[int, int]]:
-    """Pairs (later, earlier) of windows that also share a min-hash of the half-passage before or after their lowest shingle.
+def _reach(held: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Bounds of the parts of a window that can be similar to others, given which of its shingles each of them holds.
 
-    Among windows that share it, each is compared with the first and with the one before it.
+    At least that share of a part's shingles must be held. Where none can be similar, the end is 0.
     """
-    half, pairs = SHINGLES // 2, set()
-    sides = [t[max(0, p - half) : p] for t, p in zip(tokens, places)], [t[p + 1 : p + 1 + half] for t, p in zip(tokens, places)]
-    for parts in sides:
-        rows = [i for i, part in enumerate(parts) if len(part)]
-        if len(rows) < 2:
-            continue
-        sizes = np.array([len(parts[i]) for i in rows])
-        joined = np.concatenate([parts[i] for i in rows])
-        for function in range(SIDES):
-            last: dict[int, tuple[int, int]] = {}
-            for i, key in zip(rows, np.minimum.reduceat(mixed(joined + np.uint64(HASHES + 1 + function)), np.cumsum(sizes) - sizes).tolist()):
-                if key in last:
-                    pairs |= {(i, j) for j in last[key]}
-                last[key] = (last[key][0] if key in last else i, i)
-    return pairs
+    level = np.zeros((len(held), held.shape[1] + 1), np.float32)
+    np.cumsum(held - np.float32(similarity), axis=1, out=level[:, 1:])
+    highest = np.maximum.accumulate(level[:, :SHINGLES - 1:-1], axis=1)[:, ::-1]
+    lowest = np.minimum.accumulate(level[:, : level.shape[1] - SHINGLES], axis=1)
+    starts = highest >= level[:, : level.shape[1] - SHINGLES] - 1e-3
+    ends = level[:, SHINGLES:] >= lowest - 1e-3
+    end = level.shape[1] - 1 - ends[:, ::-1].argmax(axis=1)
+    return starts.argmax(axis=1), np.where(ends.any(axis=1), end, 0)
 
 
 def _compare(similarity: float):
+    """Compare each window with all earlier ones of its group that can add to what is found in it."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[tuple[int, int, int, int]] = []
-        least = least_share(similarity)
-        for group in groups(batches, "gram"):
-            ids, firsts, places = (group[c].to_numpy() for c in ("id", "first", "place"))
-            tokens = [np.frombuffer(t, np.uint32).astype(np.uint64) for t in group["tokens"].to_pylist()]
-            lists = [t.tolist() for t in tokens]
-            sets = list(map(set, lists))
-            whole = -1
-            for later, earlier in sorted(_candidates(tokens, places)):
-                # Once all of a window is known to repeat something, no other source is needed.
-                if later == whole or (ids[later], firsts[later]) == (ids[earlier], firsts[earlier]):
-                    continue
-                # Most windows in common with others share a phrase only. Repeated shingles make sets smaller.
-                spare = len(tokens[later]) - len(sets[later])
-                if len(sets[later] & sets[earlier]) + spare < least * SHINGLES:
-                    continue
-                if found := shared_passage(lists[later], lists[earlier], similarity):
-                    out.append((ids[later], firsts[later] + found[0], firsts[later] + found[1], ids[earlier]))
-                    whole = later if found[1] - found[0] == len(tokens[later]) else -1
+        for group in groups(batches, "part"):
+            ids, firsts, blocks = (group[c].to_numpy() for c in ("id", "first", "block"))
+            tokens = [np.frombuffer(t, np.uint32) for t in group["tokens"].to_pylist()]
+            sizes = np.array(list(map(len, tokens)))
+            starts = np.cumsum(sizes) - sizes
+            repeats = sizes - np.array([len(set(t.tolist())) for t in tokens])
+            distinct, values = np.unique(np.concatenate(tokens), return_inverse=True)
+            two = (blocks != blocks[0]).any()
+            place = np.full(len(distinct), -1, np.int16)
+            for later in range(1, len(ids)):
+                own = values[starts[later] : starts[later] + sizes[later]]
+                place[own] = np.arange(len(own))
+                found = place[values[: starts[later]]]
+                shared = np.add.reduceat(found >= 0, starts[:later], dtype=np.int32)
+                # Two passages of least length share that many at least; repeated shingles make sets smaller.
+                near = shared * (1 + similarity) >= similarity * (2 * SHINGLES - repeats[later] - repeats[:later]) - 1e-9
+                near &= (ids[:later] != ids[later]) | (firsts[:later] != firsts[later])
+                if two:
+                    near &= blocks[:later] != blocks[later]
+                near = np.flatnonzero(near)
+                if len(near):
+                    if repeats[later]:
+                        low, high = np.zeros(len(near), np.int64), np.full(len(near), len(own))
+                    else:
+                        held = np.zeros((len(near), len(own) + 1), np.float32)
+                        for row, other in enumerate(near):
+                            held[row, found[starts[other] : starts[other] + sizes[other]]] = 1
+                        low, high = _reach(held[:, :-1], similarity)
+                    start, end, tried = len(own), 0, set()
+                    todo = np.flatnonzero(high > 0)
+                    while len(todo):
+                        earlier = near[todo[0]]
+                        if part := similar_part(tokens[later], tokens[earlier], similarity, tried):
+                            out.append((ids[later], firsts[later] + part[0], firsts[later] + part[1], ids[earlier]))
+                            start, end = min(start, part[0]), max(end, part[1])
+                        todo = todo[1:]
+                        if part:
+                            # Sources come in order: a later one matters only where it can reach further.
+                            todo = todo[(low[todo] < start) | (high[todo] > end)]
+                place[own] = -1
             if len(out) > 50_000:
                 yield _hits(out)
                 out = []
@@ -177,9 +216,9 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def similar_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.75) -> DataFrame:
     """Find passages of fifty words or more that are similar to one in a smaller key, or earlier in the same text.
 
-    Passages are similar if their sets of five-word shingles are. Those that share a min-hash
+    Passages are similar if their sets of five-word shingles are; both have fifty words or more. Those that share a min-hash
     lie in compact windows with the same lowest shingle. Windows of equal shingles are settled
-    by their hash; others with the same lowest shingle are compared shingle by shingle.
+    by their hash; all others with the same lowest shingle are compared shingle by shingle.
 
     Returns (key, start_word, end_word, source_id): one row for each maximal passage, ends
     exclusive, with the smallest key found to hold a similar one. Documents without such a
@@ -190,7 +229,12 @@ def similar_passages(documents: DataFrame, key: str = "doc_id", text: str = "tex
     whole = settled.where(F.col("kind") == REPEATED).select("id", F.col("first").alias("start"), (F.col("first") + F.col("last")).alias("end"), F.col("gram").alias("source"))
     asked = settled.where(F.col("kind") == OPEN).groupBy("id").agg(F.collect_list(F.struct("gram", "first", "last", "place")).alias("runs"))
     contexts = texts.join(asked, "id").mapInArrow(lambda rows: _gathered(_contexts(rows)), "gram bigint, id bigint, first bigint, place smallint, tokens binary")
-    near = contexts.repartition("gram").sortWithinPartitions("gram", "id", "first").mapInArrow(_compare(similarity), "id bigint, start bigint, end bigint, source bigint")
+    large = stored(settled.where(F.col("kind") == OPEN).groupBy("gram").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 1"))
+    blocks = F.coalesce("blocks", F.lit(1))
+    dealt = contexts.join(F.broadcast(large), "gram", "left").withColumn("block", F.pmod(F.xxhash64("id", "first"), blocks).cast("int"))
+    dealt = dealt.select("gram", "id", "first", "tokens", "block", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    parts = dealt.select(F.xxhash64("gram", F.least("block", "other"), F.greatest("block", "other")).alias("part"), "id", "first", "block", "tokens")
+    near = parts.repartition("part").sortWithinPartitions("part", "id", "first").mapInArrow(_compare(similarity), "id bigint, start bigint, end bigint, source bigint")
     hits = whole.unionByName(near).groupBy("id").agg(F.collect_list(F.struct("start", "end", "source")).alias("hits"))
     found = hits.mapInArrow(lambda rows: _gathered(_merge(rows)), "id bigint, start bigint, end bigint, source bigint")
     return found.select(F.col("id").alias(key), F.col("start").alias("start_word"), F.col("end").alias("end_word"), F.col("source").alias("source_id"))

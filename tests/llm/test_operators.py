@@ -145,6 +145,40 @@ def test_similar_passages_cover_exact_and_changed_ones(documents, empty):
     assert similar_passages.similar_passages(empty).count() == 0
 
 
+def test_similar_parts_equal_a_comparison_of_all_parts():
+    rng, found = np.random.default_rng(5), 0
+    for _ in range(60):
+        a = np.arange(rng.integers(46, 92), dtype=np.uint32)
+        b = np.delete(a, rng.integers(0, len(a), rng.integers(0, 14)))
+        b = np.insert(b, rng.integers(0, len(b), rng.integers(0, 14)), 1000 + rng.permutation(1000)[:1])[:91]
+        b = np.where(b >= 1000, 1000 + np.arange(len(b)), b).astype(np.uint32)
+        if len(b) < 46:
+            continue
+        part = similar_passages.similar_part(a, b, 0.75)
+        assert part == similar_passages._any_parts(a, b, 0.75)
+        found += part is not None
+    assert 10 < found
+
+
+def test_passage_with_words_inserted_is_similar(spark):
+    words = prose(11, 54).split()
+    texts = [" ".join(words), " ".join(words[:27] + prose(12, 6).split() + words[27:])]
+    found = similar_passages.similar_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert [(r.doc_id, r.start_word, r.end_word, r.source_id) for r in found] == [(1, 0, 60, 0)]
+
+
+@pytest.mark.parametrize("block", [1_000, 5])
+def test_edited_versions_are_linked_with_the_unedited_one(spark, monkeypatch, block):
+    monkeypatch.setattr(similar_passages, "BLOCK", block)
+    words = prose(13, 50).split()
+    versions = [words[:i] + ["changed"] + words[i + 1 :] for i in range(5, 45, 2)]
+    texts = [" ".join(v) for v in [*versions[:10], words, *versions[10:]]]
+    found = similar_passages.similar_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(46)} for t in texts]
+    expected = {i for i in range(len(sets)) if any(len(sets[i] & s) >= 0.75 * len(sets[i] | s) for s in sets[:i])}
+    assert {r.doc_id for r in found} == expected
+
+
 def test_contamination_equals_a_scan_of_all_windows(spark, documents, empty):
     items = [(1, prose(2, 70)), (2, "few words"), (3, ""), (4, None), (5, prose(1, 300)[:200]), (None, "x")]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
