@@ -22,16 +22,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return judged.where((F.col("predicted_language") != language.UNDETERMINED) & (F.col("language_score") >= 0.5)).select(*docs.columns)
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """Add `document_key`: the id, or for documents without one a number from 2^62 on that their text gives."""
+    from_text = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    return docs.withColumn("document_key", F.coalesce(F.col("doc_id").cast("bigint"), from_text))
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-copies, once."""
-    groups = near_duplicates.near_duplicates(docs)
-    return docs.join(groups.where("kept").select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep the document with the smallest id of each group of near-copies, once.
+
+    One without an id stays only if no near-copy has an id, and once for each group.
+    """
+    keyed = with_key(docs)
+    kept = near_duplicates.near_duplicates(keyed, "document_key").where("kept").select("document_key").distinct()
+    return keyed.join(kept, "document_key", "left_semi").dropDuplicates(["document_key"]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents of which a twentieth or more repeats benchmark items."""
-    judged = contamination.contaminated_documents(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(stored(judged.where("contaminated").select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents of which a twentieth or more repeats benchmark items, with or without an id."""
+    keyed = with_key(docs)
+    judged = contamination.contaminated_documents(keyed, spark.read.parquet(f"{folder}/benchmark.parquet"), key="document_key")
+    return keyed.join(stored(judged.where("contaminated").select("document_key").distinct()), "document_key", "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

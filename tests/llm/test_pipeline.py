@@ -25,3 +25,13 @@ def test_an_empty_table_stays_empty(spark, data_root):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, folder)
     assert docs.count() == 0
+
+
+def test_documents_without_id_are_judged_like_others(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    item = spark.read.parquet(f"{folder}/benchmark.parquet").where("size(split(text, ' ')) > 20").first().text
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abc"]
+    docs = spark.createDataFrame([(1, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (None, item)], "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, folder)
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(1, texts[0]), (0, texts[1]), (0, texts[2]), (0, item)])
+    assert {r.text for r in corpus_pipeline.drop_contaminated(spark, kept, folder).collect()} == set(texts)
