@@ -128,6 +128,30 @@ def parse_alone(text: Column, fields: list[T.StructField]) -> Column:
     return F.from_json(F.concat(F.lit('{"objects":['), text, F.lit('],"end":1}')), schema, PARSE_OPTIONS)
 
 
+def is_one_json_value(text: Column) -> Column:
+    """Whether text is exactly one value of standard JSON.
+
+    The parser ignores what follows the first value, so the text is read once as the only
+    element of an array and once as a member of an object: text that closes one of
+    them early breaks the other.
+    """
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", PARSE_OPTIONS)
+    member = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), "map<string,string>", PARSE_OPTIONS)
+    return (F.coalesce(F.size(elements), F.lit(-1)) == 1) & member.isNotNull()
+
+
+def with_quoted_numbers(text: Column, names: list[str]) -> Column:
+    """JSON text in which the numbers of these text fields stand in quotes.
+
+    The parser rewrites a bare number that it reads as text (``1.50`` becomes ``1.5``);
+    in quotes it keeps every digit. Integers come out unchanged either way.
+    """
+    key = rf'"({"|".join(names)})"\s*:\s*'
+    rewritten = rf"{key}-?[0-9]+[.eE]"
+    number = rf"{key}(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}}])"
+    return F.when(text.rlike(rewritten), F.regexp_replace(text, number, '"$1":"$2"')).otherwise(text)
+
+
 def nested_in(text: Column, payload: Column, names: list[str]) -> Column:
     """Whether any of these text fields holds an object or array instead of a scalar.
 
@@ -140,12 +164,22 @@ def nested_in(text: Column, payload: Column, names: list[str]) -> Column:
     return F.when(looks_nested, nested).otherwise(F.lit(False))
 
 
-def single_object(text: Column, parsed: Column, text_fields: list[str]) -> Column:
-    """The one well-typed object that ``parse_alone`` found in valid UTF-8 text, else null."""
+def single_object(text: Column, parsed: Column) -> Column:
+    """The one object that ``parse_alone`` found in valid UTF-8 text, else null.
+
+    Only text with a ``]`` can close the array around it early, so only such text is parsed again.
+    """
     objects = parsed.getField("objects")
+    alone = F.when(text.contains("]"), is_one_json_value(text)).otherwise(F.lit(True))
     whole = F.is_valid_utf8(text) & parsed.getField(CORRUPT).isNull() & (parsed.getField("end") == 1) & (F.size(objects) == 1)
-    first = F.get(objects, F.lit(0))
-    return F.when(whole & ~nested_in(text, first, text_fields), first)
+    return F.when(whole & alone, F.get(objects, F.lit(0)))
+
+
+def fits(text: Column, payload: Column, fields: list[T.StructField]) -> Column:
+    """Whether text fields hold scalars and numbers are finite (``1e999`` is out of range)."""
+    of = {kind: [f.name for f in fields if isinstance(f.dataType, kind)] for kind in (T.StringType, T.DoubleType)}
+    endless = F.exists(F.array(*[payload.getField(n) for n in of[T.DoubleType]]), lambda v: F.coalesce(F.abs(v) == float("inf"), F.lit(False)))
+    return ~endless & ~nested_in(text, payload, of[T.StringType])
 
 
 def raw_text(value: Column) -> Column:
@@ -164,12 +198,12 @@ def classify(envelope: DataFrame, topic: Topic, extra: tuple[tuple[str, T.DataTy
     """
     text = value_text(F.col("value"))
     fields = [T.StructField(n, t) for n, t in topic.fields + extra]
-    parsed = parse_alone(text, fields)
-    text_fields = [f.name for f in fields if isinstance(f.dataType, T.StringType)]
+    parsed = parse_alone(with_quoted_numbers(text, [f.name for f in fields if isinstance(f.dataType, T.StringType)]), fields)
+    payload = single_object(text, F.col("_parsed"))
     return envelope.select(
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
         F.col("timestamp").alias("ingested_at"),
         F.col("value"),
         F.explode(F.array(parsed)).alias("_parsed"),
-    ).withColumn("_payload", single_object(text, F.col("_parsed"), text_fields)).withColumn("_valid", F.col("_payload").isNotNull()).drop("_parsed")
+    ).withColumn("_payload", F.when(fits(text, payload, fields), payload)).withColumn("_valid", F.col("_payload").isNotNull()).drop("_parsed")

@@ -8,23 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from beatlake.functions.payload import PARSE_OPTIONS, Topic, nested_in, value_text
+from beatlake.functions.payload import PARSE_OPTIONS, Topic, is_one_json_value, nested_in, value_text
 
 BAD_FIELD = "bad_field"
 
 
-def is_one_json_value(text: Column) -> Column:
-    """Whether text is exactly one value of standard JSON.
-
-    The parser ignores what follows the first value, so the text is read once as the only
-    element of an array and once as a member of an object: text that closes one of
-    them early breaks the other.
-    """
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", PARSE_OPTIONS)
-    member = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), "map<string,string>", PARSE_OPTIONS)
-    return (F.coalesce(F.size(elements), F.lit(-1)) == 1) & member.isNotNull()
-
-
 def cause(text: Column) -> Column:
     """First reason that applies to the text of a rejected delivery."""
     return (
@@ -43,7 +31,10 @@ def misfits(text: Column, topic: Topic) -> Column:
     typed = F.from_json(text, topic.schema, PARSE_OPTIONS)
 
     def misfit(name: str, kind: T.DataType) -> Column:
-        wrong = nested_in(text, typed, [name]) if isinstance(kind, T.StringType) else typed.getField(name).isNull()
+        value = typed.getField(name)
+        wrong = nested_in(text, typed, [name]) if isinstance(kind, T.StringType) else value.isNull()
+        if isinstance(kind, T.DoubleType):
+            wrong = wrong | (F.abs(value) == float("inf"))
         return F.when(given.getItem(name).isNotNull() & wrong, F.lit(name))
 
     return F.array_compact(F.array(*[misfit(name, kind) for name, kind in topic.fields]))

@@ -86,12 +86,21 @@ def test_only_a_lone_well_formed_object_is_valid(spark):
     texts = {'{"ts": 1}': True, ' {} ': True, '{"ts": 1} xyz': False, '{"ts": 1}{"ts": 2}': False, "{'ts': 1}": False, '{"ts": 1},{"ts": 2}': False,
              '{"ts": "a"}': False, "": False, " ": False, "null": False, "42": False, "[]": False, "[{}]": False, '{"ts": 1': False,
              '{"city": {"name": "Bath"}}': False, '{"city": ["Bath"]}': False, '{"city": []}': False, '{"city": "{Bath}"}': True, '{"city": "[1]"}': True,
-             '{"city": true}': True, '{"other": {"city": "Bath"}}': True}
+             '{"city": true}': True, '{"other": {"city": "Bath"}}': True, '{"ts":1}],"end":1,"x":[{}': False, '{"ts": 1, "other": [{}]}': True,
+             '{"lon": 1e999}': False, '{"lat": -1e999}': False, '{"lon": 1e9}': True, '{"zip": 1.5.5}': False}
     rows = spark.createDataFrame([(0, i, None, t.encode()) for i, t in enumerate(texts)], ENVELOPE_SCHEMA)
     found = {r.kafka_offset: r._valid for r in classify(rows, LISTENS).collect()}
     assert {t: found[i] for i, t in enumerate(texts)} == texts
 
 
+def test_numbers_in_text_fields_keep_their_digits(spark):
+    texts = {'{"zip": 1.50, "city" :1E5}': ("1.50", "1E5"), '{"zip": 2896, "city": "1.50"}': ("2896", "1.50"),
+             '{"city": "a \\"zip\\": 2.50, b"}': (None, 'a "zip": 2.50, b'), '{"x": {"zip": 1.50}, "zip": 3.10}': ("3.10", None)}
+    rows = spark.createDataFrame([(0, i, None, t.encode()) for i, t in enumerate(texts)], ENVELOPE_SCHEMA)
+    found = {r.kafka_offset: (r.zip, r.city) for r in bronze_rows(classify(rows, LISTENS), LISTENS).collect()}
+    assert {t: found[i] for i, t in enumerate(texts)} == texts
+
+
 def test_event_times_out_of_range_are_null(spark):
     row = spark.range(1).select(epoch_millis(F.lit(2**62)).alias("far"), epoch_millis(F.lit(0)).alias("epoch")).first()
     assert row.far is None and row.epoch is not None
