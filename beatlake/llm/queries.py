@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatlake.llm import bpe, contamination, language, near_duplicates, neighbours, personal_data, quality, repeated_bytes, similar_passages, url_rules
+from beatlake.llm import archives, bpe, contamination, language, near_duplicates, neighbours, personal_data, quality, repeated_bytes, similar_passages, url_rules
+from beatlake.llm.tables import new_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -102,3 +103,10 @@ def unrepeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of fifty words or more that are similar to an earlier one, with the document that holds that."""
     return similar_passages.similar_passages(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What web archives of all pages hold of each: size and digest of its payload, and the page that stores it if that is another."""
+    index = archives.write_archives(_table(spark, folder, "pages"), new_folder(spark))
+    records = archives.read_records(index)
+    return records.select(F.col("id").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("bigint").alias("refers_to"))
