@@ -47,6 +47,13 @@ def resume_marker(run_log: DataFrame, bucket: str, table: str, default: dt.datet
     return dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=rows[0].us)
 
 
+def greatest_bound(run_log: DataFrame, bucket: str, table: str, default: dt.datetime = DEFAULT_MARKER) -> dt.datetime:
+    """The greatest upper bound among a job's successful runs (a one-row summary)."""
+    runs = run_log.where((F.col("bucket_name") == bucket) & (F.col("table_name") == table) & (F.col("status") == SUCCESS))
+    micros = runs.agg(F.unix_micros(F.max(parse_marker_text(F.col("max_timestamp"))))).first()[0]
+    return default if micros is None else dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
 def marker_text(value: dt.datetime) -> str:
     """A marker as run-log text, ``yyyy-MM-dd HH:mm:ss.ffffff`` in UTC."""
     return value.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")

@@ -6,11 +6,16 @@ partitioned by UTC day of arrival and by batch id.  The batch-id partition is
 overwritten dynamically, so when a batch is replayed after a failure (between
 the table write and the checkpoint commit) it replaces its own output: no
 delivery is lost or repeated.
+
+Last of all, a micro-batch is entered in a manifest with the offsets it holds. Later jobs
+read only batches found there, so they neither see half-written ones nor search the table for new rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +42,21 @@ DEAD_LETTER_SCHEMA = T.StructType(
 )
 
 
+#: What each micro-batch landed, per arrival day and broker partition.
+MANIFEST_SCHEMA = T.StructType(
+    [
+        T.StructField(DATE_COL, T.DateType()),
+        T.StructField("kafka_partition", T.IntegerType()),
+        T.StructField("first_offset", T.LongType()),
+        T.StructField("last_offset", T.LongType()),
+        T.StructField("valid_count", T.LongType()),
+        T.StructField("dead_count", T.LongType()),
+        T.StructField("last_arrival", T.TimestampType()),
+        T.StructField(BATCH_COL, T.LongType()),
+    ]
+)
+
+
 @dataclass(frozen=True)
 class BronzePaths:
     """Where one topic's ingest writes: bronze, dead letters and the stream checkpoint."""
@@ -45,6 +65,11 @@ class BronzePaths:
     dead_letters: str
     checkpoint: str
 
+    @property
+    def manifest(self) -> str:
+        """Table of the micro-batches that are written completely."""
+        return f"{self.bronze}_batches"
+
 
 def bronze_schema(topic: Topic, extra: tuple[tuple[str, T.DataType], ...] = ()) -> T.StructType:
     """Stored bronze schema: payload and broker columns, then the partition columns."""
@@ -67,6 +92,11 @@ def write_batch(batch: DataFrame, batch_id: int, topic: Topic, paths: BronzePath
         ):
             tagged = with_date_partition(rows, "ingested_at", DATE_COL).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
             overwrite_partitions(tagged, path, PARTITIONS)
+        entries = with_date_partition(classified, "ingested_at", DATE_COL).groupBy(DATE_COL, "kafka_partition").agg(
+            F.min("kafka_offset").alias("first_offset"), F.max("kafka_offset").alias("last_offset"),
+            F.count_if("_valid").alias("valid_count"), F.count_if(~F.col("_valid")).alias("dead_count"), F.max("ingested_at").alias("last_arrival"),
+        )
+        overwrite_partitions(entries.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).coalesce(1), paths.manifest, [BATCH_COL])
     finally:
         classified.unpersist()
 
@@ -106,6 +136,18 @@ def read_bronze(spark: SparkSession, path: str, topic: Topic, extra=(), since: d
     return df.select(*topic.bronze_columns, *[n for n, _ in extra])
 
 
+def read_manifest(spark: SparkSession, paths: BronzePaths, after: int = -1) -> DataFrame:
+    """What the micro-batches after a given one landed."""
+    return read_or_empty(spark, paths.manifest, MANIFEST_SCHEMA).where(F.col(BATCH_COL) > after)
+
+
+def read_batches(spark: SparkSession, paths: BronzePaths, topic: Topic, batches: Sequence[tuple[dt.date | None, int]]) -> DataFrame:
+    """Bronze rows of some (arrival day, micro-batch) partitions; no other folder is even listed."""
+    folders = [os.path.join(paths.bronze, f"{DATE_COL}={day or '__HIVE_DEFAULT_PARTITION__'}", f"{BATCH_COL}={batch}") for day, batch in batches]
+    rows = spark.read.schema(bronze_schema(topic)).option("basePath", paths.bronze).parquet(*folders)
+    return rows.select(*topic.bronze_columns)
+
+
 def read_dead_letters(spark: SparkSession, path: str, since: dt.datetime | None = None) -> DataFrame:
     """Dead letters of a topic, from the day of ``since`` on if given."""
     schema = T.StructType(DEAD_LETTER_SCHEMA.fields + [T.StructField(DATE_COL, T.DateType()), T.StructField(BATCH_COL, T.LongType())])
