@@ -2,10 +2,9 @@
 
 Steps: read the marker of (bronze, topic); fix the increment as bronze rows
 that arrived after it and at most at the run clock; keep the latest row per
-identity and leave out identities already in silver; append refined rows to
-silver partitioned by day of ``_processed_at``; refresh the identity vault;
-then log success with bounds and row count.  Any failure is logged and
-re-raised.  The log is written after the data, so a crash in between makes
+identity and leave out identities already in silver; refresh the identity vault;
+append refined rows to silver partitioned by day of ``_processed_at``; then log
+success with bounds and row count.  Any failure is logged and re-raised.  The log is written after the data, so a crash in between makes
 the next run repeat the increment, and the silver anti-join keeps that
 repeat from adding rows.
 
@@ -31,7 +30,7 @@ from beatlake.operators import refine as ops
 from beatlake.operators import runlog
 from beatlake.operators import vault
 from beatlake.sinks.tables import append_partitioned, exists, read_keyed, read_or_empty, upsert_keyed, with_date_partition
-from beatlake.streaming.ingest import BATCH_COL, DATE_COL, BronzePaths, read_batches, read_manifest
+from beatlake.streaming.ingest import BATCH_COL, DATE_COL, BronzePaths, bronze_schema, read_batches, read_manifest
 
 BUCKET = "bronze"
 SILVER_DATE = "processed_date"
@@ -92,6 +91,17 @@ def read_vault(spark: SparkSession, path: str) -> DataFrame:
     return read_keyed(spark, path, vault.STORED_SCHEMA).drop(vault.ORDER.name)
 
 
+def remember_identities(spark: SparkSession, increment: DataFrame, topic: Topic, vault_path: str | None, salt: str, as_of: dt.datetime) -> None:
+    """Bring the vault up to date with a topic's increment, if the topic identifies its users.
+
+    This comes before the increment is appended to silver: that write makes Spark evaluate a cached
+    increment anew, and its rows would then count as already refined.
+    """
+    if vault_path is not None and vault_ready(topic):
+        fresh = vault.identity_vault([vault.identity_candidates(increment, ALL_TOPICS.index(topic))], salt=salt, as_of=as_of, with_order=True)
+        refresh_vault_table(spark, vault_path, fresh)
+
+
 def refine_topic(
     spark: SparkSession,
     topic: Topic,
@@ -125,11 +135,9 @@ def refine_topic(
         if n == 0:
             increment.unpersist()
             return RefineRun(lower, None, 0)
+        remember_identities(spark, increment, topic, vault_path, salt, as_of)
         rows = ops.refine(increment, topic, salt=salt, run_id=run_id, as_of=as_of)
         append_partitioned(with_date_partition(rows, "_processed_at", SILVER_DATE), silver_path, [SILVER_DATE])
-        if vault_path is not None and vault_ready(topic):
-            fresh = vault.identity_vault([vault.identity_candidates(increment, ALL_TOPICS.index(topic))], salt=salt, as_of=as_of, with_order=True)
-            refresh_vault_table(spark, vault_path, fresh)
         increment.unpersist()
         log.record(bucket=BUCKET, table=topic.name, lower=lower, upper=upper, row_count=n,
                    status=runlog.SUCCESS, processed_at=as_of)
@@ -174,6 +182,7 @@ def refine_landings(
             silver = spark.read.parquet(silver_path)
             increment = ops.not_yet_refined(increment, silver.where(F.col("kafka_offset").between(lowest, highest)))
         increment = increment.persist()
+        remember_identities(spark, increment, topic, vault_path, salt, as_of)
         seen = Observation(f"refine {topic.name}")
         rows = ops.refine(increment, topic, salt=salt, run_id=run_id, as_of=as_of).observe(
             seen, F.count(F.lit(1)).alias("rows"), F.unix_micros(F.max("ingested_at")).alias("upper"),
@@ -181,9 +190,6 @@ def refine_landings(
         )
         append_partitioned(with_date_partition(rows, "_processed_at", SILVER_DATE), silver_path, [SILVER_DATE])
         count, upper = seen.get["rows"], seen.get["upper"]
-        if count and vault_path is not None and vault_ready(topic):
-            fresh = vault.identity_vault([vault.identity_candidates(increment, ALL_TOPICS.index(topic))], salt=salt, as_of=as_of, with_order=True)
-            refresh_vault_table(spark, vault_path, fresh)
         increment.unpersist()
         reached = max(lower, dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=upper)) if count else lower
         log.record(bucket=BUCKET, table=topic.name, lower=lower, upper=reached, row_count=count, status=runlog.SUCCESS, processed_at=as_of)
@@ -196,6 +202,13 @@ def refine_landings(
         entries.unpersist()
 
 
+def silver_schema(spark: SparkSession, topic: Topic) -> T.StructType:
+    """Declared columns of a topic's silver table, whether or not it has been written."""
+    bronze = spark.createDataFrame([], bronze_schema(topic)).select(*topic.bronze_columns)
+    rows = ops.refine(bronze, topic, salt="", run_id="", as_of=runlog.DEFAULT_MARKER)
+    return with_date_partition(rows, "_processed_at", SILVER_DATE).schema
+
+
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """Silver rows, with the day of processing by which they are stored."""
     return spark.read.parquet(path)

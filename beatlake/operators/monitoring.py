@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatlake.functions.clocks import utc_date, utc_literal
@@ -150,18 +150,21 @@ def refine_backlog(classified: DataFrame, topic: str, marker: dt.datetime) -> Da
     ).select(F.lit(topic).alias("topic"), "kafka_partition", "pending_records", "pending_deliveries", "oldest_pending", "latest_offset")
 
 
-def consumer_lag(envelope: DataFrame, stored: DataFrame, topic: str) -> DataFrame:
-    """Per broker partition: how many offsets the ingest stream is behind the broker's latest.
+def consumer_lag(envelope: DataFrame, manifest: DataFrame, topic: str) -> DataFrame:
+    """Per micro-batch and broker partition: by how many offsets the ingest stream trailed the broker after it.
 
-    ``stored`` holds the broker identities of what the stream has written, as bronze rows
-    and as dead letters. Without any, all offsets up to the latest count as lag.
+    ``manifest`` lists the micro-batches with the last offset that they hold of each partition. A
+    partition's lag is above 0 until its newest record is stored.
     """
     latest = envelope.groupBy(F.col("partition").alias("kafka_partition")).agg(F.max("offset").alias("latest_offset"))
-    reached = stored.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("stored_offset"))
-    return latest.join(reached, "kafka_partition", "left").select(
+    batches = manifest.groupBy("_batch_id", "kafka_partition").agg(F.max("last_offset").alias("last_offset"))
+    so_far = Window.partitionBy("kafka_partition").orderBy("_batch_id")
+    reached = batches.withColumn("stored_offset", F.max("last_offset").over(so_far))
+    return reached.join(latest, "kafka_partition").select(
         F.lit(topic).alias("topic"),
         "kafka_partition",
+        F.col("_batch_id").alias("batch_id"),
         "latest_offset",
         "stored_offset",
-        (F.col("latest_offset") - F.coalesce(F.col("stored_offset"), F.lit(-1))).alias("offset_lag"),
+        F.greatest(F.lit(0), F.col("latest_offset") - F.col("stored_offset")).alias("offset_lag"),
     )

@@ -14,7 +14,7 @@ from beatlake.plans.common import classified, events
 from beatlake.sinks.tables import new_run_dir
 from beatlake.sources.tables import RUN_LOG_SCHEMA, read_widened
 from beatlake.sources.topics import read_topic
-from beatlake.streaming.ingest import read_bronze, read_dead_letters
+from beatlake.streaming.ingest import read_manifest
 
 # Instant the dead-letter alert looks back from.
 ALERT_CLOCK = dt.datetime(2026, 3, 5, 12, 0, 0, tzinfo=dt.timezone.utc)
@@ -73,14 +73,12 @@ def refine_backlog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
-    """Offset lag of the ingest stream behind each consumed topic, per partition, once it has caught up."""
+    """By how many offsets the ingest stream trailed each consumed topic after each of its micro-batches of one landed file."""
     run_dir = new_run_dir(spark, "lag")
     parts = []
     for topic in CONSUMED:
-        paths = ingest(spark, folder, topic, run_dir)
-        written = [read_bronze(spark, paths.bronze, topic), read_dead_letters(spark, paths.dead_letters)]
-        valid, dead = (rows.select("kafka_partition", "kafka_offset") for rows in written)
-        parts.append(monitoring.consumer_lag(read_topic(spark, folder, topic), valid.union(dead), topic.name))
+        paths = ingest(spark, folder, topic, run_dir, {"maxFilesPerTrigger": "1"})
+        parts.append(monitoring.consumer_lag(read_topic(spark, folder, topic), read_manifest(spark, paths), topic.name))
     return reduce(DataFrame.union, parts)
 
 

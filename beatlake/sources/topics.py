@@ -41,8 +41,8 @@ def topic_stream(
     ``source_format="kafka"`` subscribes to the broker topic named
     ``topic.name`` (pass ``kafka.bootstrap.servers`` and e.g.
     ``maxOffsetsPerTrigger`` in ``options``).  Otherwise the landed envelope
-    files of ``folder`` whose name is the topic's table are streamed; pass
-    ``maxFilesPerTrigger`` to throttle.
+    file of ``folder`` whose name is the topic's table is streamed, or the files in the
+    folder of that name; pass ``maxFilesPerTrigger`` to throttle.
     """
     opts = dict(options or {})
     if source_format == "kafka":
@@ -51,6 +51,9 @@ def topic_stream(
         stream = reader.load()
     else:
         reader = spark.readStream.format(source_format).schema(ENVELOPE_SCHEMA)
-        reader = reader.option("pathGlobFilter", f"{topic.table}.parquet").options(**opts)
-        stream = reader.load(folder)
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, topic.table))
+        if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+            stream = reader.options(**opts).load(path.toString())
+        else:
+            stream = reader.option("pathGlobFilter", path.getName()).options(**opts).load(folder)
     return stream.select(*[F.col(c) for c in _ENVELOPE_COLUMNS])

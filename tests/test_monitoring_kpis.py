@@ -149,19 +149,19 @@ def test_sliding_kpis_event_time(spark, folder):
     assert rows_of(df) == expected(want, df.columns)
 
 
-def test_consumer_lag_counts_offsets_not_yet_stored(spark):
+def test_consumer_lag_shrinks_with_each_batch(spark):
     envelope = spark.createDataFrame([(0, 3), (0, 9), (1, 4), (2, 7)], "partition int, offset long")
-    stored = spark.createDataFrame([(0, 3), (0, 5), (2, 7)], "kafka_partition int, kafka_offset long")
-    lag = {r.kafka_partition: (r.stored_offset, r.offset_lag) for r in operators.consumer_lag(envelope, stored, "t").collect()}
-    assert lag == {0: (5, 4), 1: (None, 5), 2: (7, 0)}
+    manifest = spark.createDataFrame([(0, 0, 5), (0, 0, 3), (1, 0, 4), (2, 0, 9), (1, 1, 4)], "_batch_id long, kafka_partition int, last_offset long")
+    lag = {(r.batch_id, r.kafka_partition): (r.stored_offset, r.offset_lag) for r in operators.consumer_lag(envelope, manifest, "t").collect()}
+    assert lag == {(0, 0): (5, 4), (1, 0): (5, 4), (2, 0): (9, 0), (1, 1): (4, 0)}
 
 
-def test_consumer_lag_is_zero_after_ingest(spark, folder):
+def test_consumer_lag_ends_at_zero(spark, folder):
     latest = {}
     for topic, table in (("listen_events", "listen_topic"), ("page_view_events", "page_view_topic")):
         for d in brute.deliveries(folder, table):
             key = topic, d["partition"]
             latest[key] = max(latest.get(key, -1), d["offset"])
-    found = monitoring.consumer_lag(spark, folder).collect()
-    assert {(r.topic, r.kafka_partition): r.latest_offset for r in found} == latest
-    assert all(r.offset_lag == 0 for r in found)
+    last = {(r.topic, r.kafka_partition): r for r in monitoring.consumer_lag(spark, folder).orderBy("batch_id").collect()}
+    assert {key: r.latest_offset for key, r in last.items()} == latest
+    assert all(r.offset_lag == 0 for r in last.values())
