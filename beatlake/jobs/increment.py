@@ -178,6 +178,8 @@ def fact_jobs(spark: SparkSession, lake: Lake, listens: DataFrame | None, views:
     if listens is not None:
         jobs["fact_top_content_5min"] = partial(gold.recompute_top_content, spark, listens, path=lake.gold("fact_top_content_5min"), **settings)
     if views is not None:
+        sketches = "fact_platform_health_sketches_5min"
+        jobs[sketches] = partial(gold.recompute_health_sketches, spark, views, path=lake.gold(sketches), **settings)
         jobs["fact_platform_health_5min"] = partial(gold.recompute_platform_health, spark, views, path=lake.gold("fact_platform_health_5min"), **settings)
     if listens is not None and views is not None:
         jobs["fact_user_activity_5min"] = partial(gold.recompute_user_activity, spark, listens, views, path=lake.gold("fact_user_activity_5min"), **settings)

@@ -70,6 +70,37 @@ def platform_health(
     ).select(*_bounds(), *HEALTH_MEASURES)
 
 
+#: Sketches of the distinct users per window, which can be combined; their estimates are off by about 2%.
+USER_SKETCHES = ("active_sketch", "paid_sketch", "free_sketch")
+HEALTH_TOTALS = HEALTH_MEASURES[3:]
+
+
+def platform_health_sketches(page_views: DataFrame, user_col: str = "userId") -> DataFrame:
+    """Per 5-minute arrival window the totals of ``platform_health``, and a mergeable sketch in place of each user count."""
+
+    def sketch(users: Column, name: str) -> Column:
+        return F.hll_sketch_agg(users, 12).alias(name)
+
+    user = F.col(user_col)
+    return page_views.where("ingested_at IS NOT NULL").groupBy(_window("ingested_at")).agg(
+        sketch(user, "active_sketch"),
+        sketch(F.when(F.col("level") == "paid", user), "paid_sketch"),
+        sketch(F.when(F.col("level") == "free", user), "free_sketch"),
+        F.count_if(F.col("page") == "NextSong").alias("total_listens"),
+        F.count(F.lit(1)).alias("total_page_views"),
+        F.count_if(F.col("status") >= 400).alias("total_errors"),
+    ).select(*_bounds(), *USER_SKETCHES, *HEALTH_TOTALS)
+
+
+def health_by_period(fact: DataFrame) -> DataFrame:
+    """Platform health per UTC hour and day from the 5-minute windows alone; a user counts once per period."""
+    grains = [F.struct(F.lit(grain).alias("grain"), F.window("window_start", f"1 {grain}").start.alias("period_start")) for grain in ("hour", "day")]
+    hours, days = (fact.select(g.alias("period"), *USER_SKETCHES, *HEALTH_TOTALS) for g in grains)
+    users = [F.hll_sketch_estimate(F.hll_union_agg(s)).alias(m) for s, m in zip(USER_SKETCHES, HEALTH_MEASURES)]
+    totals = [F.sum(t).alias(t) for t in HEALTH_TOTALS]
+    return hours.unionByName(days).groupBy("period").agg(*users, *totals).select("period.grain", "period.period_start", *HEALTH_MEASURES)
+
+
 def user_activity(
     listens: DataFrame,
     page_views: DataFrame,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from beatlake.functions.clocks import epoch_millis, utc_literal
 from beatlake.functions.keys import song_id
 from beatlake.functions.payload import LISTENS, PAGE_VIEWS
-from beatlake.jobs.gold import read_fact
+from beatlake.jobs.gold import read_fact, seed_fact
 from beatlake.jobs.increment import Lake, recompute_facts
 from beatlake.jobs.refine import refine_topic
 from beatlake.jobs.runlog import RunLog
@@ -21,6 +22,7 @@ from beatlake.sinks.tables import new_run_dir
 from beatlake.sources.tables import (
     DIM_SONG_SCHEMA,
     DIM_USER_SCHEMA,
+    HEALTH_SKETCH_SCHEMA,
     PLATFORM_HEALTH_SCHEMA,
     SONG_PLAYS_SCHEMA,
     USER_ACTIVITY_SCHEMA,
@@ -40,6 +42,13 @@ def platform_health_windows(spark: SparkSession, folder: str) -> DataFrame:
     return facts.platform_health(events(spark, folder, PAGE_VIEWS, HEALTH_FIELDS))
 
 
+def platform_health_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Platform health per hour and day, from a stored 5-minute fact whose user counts can be combined."""
+    path = os.path.join(new_run_dir(spark, "health-rollup"), "fact_platform_health_sketches_5min")
+    seed_fact(path, facts.platform_health_sketches(events(spark, folder, PAGE_VIEWS, HEALTH_FIELDS)), HEALTH_SKETCH_SCHEMA)
+    return facts.health_by_period(read_fact(spark, path, HEALTH_SKETCH_SCHEMA))
+
+
 def platform_health_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Platform health per 5-minute window of event time; events without ts are left out."""
     pv = events(spark, folder, PAGE_VIEWS, HEALTH_FIELDS).withColumn("event_time", epoch_millis(F.col("ts")))

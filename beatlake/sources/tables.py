@@ -61,6 +61,12 @@ PLATFORM_HEALTH_SCHEMA = T.StructType(
     ]
 )
 
+HEALTH_SKETCH_SCHEMA = T.StructType(
+    _WINDOW
+    + [T.StructField(n, T.BinaryType()) for n in ("active_sketch", "paid_sketch", "free_sketch")]
+    + [T.StructField(n, T.LongType()) for n in ("total_listens", "total_page_views", "total_errors")]
+)
+
 SONG_PLAYS_SCHEMA = T.StructType(
     _WINDOW + [T.StructField("song_id", T.StringType()), T.StructField("play_count", T.LongType())]
 )
