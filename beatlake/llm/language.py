@@ -18,8 +18,8 @@ UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
 #: Lengths of the n-grams tried for an unseen word, in this order.
 NGRAMS = (5, 4, 3, 2, 1)
-#: Scores of unseen words a worker remembers, and the longest part of a word it looks at.
-REMEMBERED, WORD_END = 300_000, 40
+#: Scores of unseen words that a worker remembers.
+REMEMBERED = 300_000
 
 
 def ngrams(word: str, size: int) -> list[str]:
@@ -27,6 +27,16 @@ def ngrams(word: str, size: int) -> list[str]:
     return [padded[i : i + size] for i in range(len(padded) - size + 1)]
 
 
+def word_counts(text: str) -> Counter[str]:
+    """How often each run of letters occurs, in lower case. Signs like ½ and Ⅷ, which the pattern takes too, are no letters."""
+    words = Counter(WORD.findall(text.lower()))
+    for word in [w for w in words if not w.isalpha()]:
+        count = words.pop(word)
+        for part in "".join(c if c.isalpha() else " " for c in word).split():
+            words[part] += count
+    return words
+
+
 class LanguageModel:
     """Per-language log frequencies of words and n-grams: a row of `logs` for each."""
 
@@ -72,7 +82,7 @@ class LanguageReader:
         for word in words:
             starts.append(len(parts))
             for size, table in zip(NGRAMS, tables[1:]):
-                if found := [row for n in ngrams(word[-WORD_END:], size) if (row := table.get(n))]:
+                if found := [row for n in ngrams(word, size) if (row := table.get(n))]:
                     break
             parts += found or [0]
         if self.used + len(words) > len(self.logs):
@@ -83,7 +93,7 @@ class LanguageReader:
         self.used += len(words)
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        words = Counter(WORD.findall((text or "").lower()))
+        words = word_counts(text or "")
         if not words or not self.model.languages:
             return UNDETERMINED, 0.0
         if self.used > len(self.model.logs) + REMEMBERED - len(words):

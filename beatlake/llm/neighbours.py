@@ -47,8 +47,9 @@ def nearest_neighbours(
 
     Each table turns all vectors by its own rotation and puts them in the bucket of their
     nearest signed axis; a query looks into the buckets of its `probes` nearest axes. Buckets
-    hold directions, so recall is best for vectors of similar length. Distances are those
-    of the original vectors in double precision.
+    hold directions, so recall is best for vectors of similar length. A query that finds fewer
+    than `count` there is compared with all vectors. Distances are those of the original
+    vectors in double precision.
 
     Returns (query_id, rank, vec_id, score), ranks from 1, ties to the smaller key. Rows
     whose key or vector is null, and vectors that are zero or hold nulls, NaN or infinity,
@@ -79,11 +80,16 @@ def nearest_neighbours(
     schema = "id bigint, vector array<double>, bucket bigint"
     placed = usable(vectors).mapInArrow(index(1), schema)
     asked = usable(queries).mapInArrow(index(probes), schema)
-    # One row for each table and axis at most, whatever the number of vectors.
-    parts = stored(placed.groupBy("bucket").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts")))
-    placed = placed.join(parts, "bucket").select("id", "vector", F.xxhash64("bucket", F.pmod(F.xxhash64("id"), "parts").cast("int")).alias("part"), F.lit(False).alias("asks"))
-    asked = asked.join(parts, "bucket").select("id", "vector", "bucket", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("number"))
-    asked = asked.select("id", "vector", F.xxhash64("bucket", "number").alias("part"), F.lit(True).alias("asks"))
+
+    def in_parts(placed: DataFrame, asked: DataFrame) -> DataFrame:
+        """Vectors and queries of the same buckets, with large buckets split and queries sent to each part."""
+        # One row for each table and axis at most, whatever the number of vectors.
+        parts = stored(placed.groupBy("bucket").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts")))
+        own = F.xxhash64("bucket", F.pmod(F.xxhash64("id"), "parts").cast("int")).alias("part")
+        numbers = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("number")
+        asking = asked.join(parts, "bucket").select("id", "vector", "bucket", numbers)
+        return placed.join(parts, "bucket").select("id", "vector", own, F.lit(False).alias("asks")).unionByName(
+            asking.select("id", "vector", F.xxhash64("bucket", "number").alias("part"), F.lit(True).alias("asks")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, "part"):
@@ -105,7 +111,17 @@ def nearest_neighbours(
                 found.append((np.full(len(near), own), other_ids[near], away[near]))
             yield pa.RecordBatch.from_pydict(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
-    met = placed.unionByName(asked).repartition("part").sortWithinPartitions("part").mapInArrow(compare, "query_id bigint, vec_id bigint, score double")
-    best = met.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")))
-    return ranked.where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+    def nearest(placed: DataFrame, asked: DataFrame) -> DataFrame:
+        met = in_parts(placed, asked).repartition("part").sortWithinPartitions("part").mapInArrow(compare, "query_id bigint, vec_id bigint, score double")
+        best = met.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+        ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")))
+        return ranked.where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+
+    found = stored(nearest(placed, asked))
+    complete = found.where(F.col("rank") == count).select("query_id")
+    short = stored(usable(queries).join(complete, F.col("id") == F.col("query_id"), "left_anti"))
+    if short.isEmpty():
+        return found
+    everything = F.size("vector").cast("bigint").alias("bucket")
+    exact = nearest(usable(vectors).select("id", "vector", everything), short.select("id", "vector", everything))
+    return found.join(complete, "query_id", "left_semi").unionByName(exact)

@@ -27,7 +27,6 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 SUSPECT = re.compile(r"[0-9@]")
 #: Runs of digits that may be personal data written in another way.
 NUMBER = re.compile(r"[+(]?[0-9][0-9().\x20-]{5,}[0-9]")
-NEAR = 64
 ROUNDS = 6
 
 
@@ -86,11 +85,10 @@ def candidates(text: str, base: list[Span]) -> list[Candidate]:
         return before < 0 or reach[before] <= start
 
     places += [(*m.span(), 0) for m in NUMBER.finditer(text) if len(digits(m[0])) <= 19 and free(*m.span())]
-    for at in re.finditer("@", text):
-        start = at.start() - len(re.split(r"[\s@]", text[max(0, at.start() - NEAR) : at.start()])[-1])
-        end = at.end() + len(re.split(r"[\s@]", text[at.end() : at.end() + NEAR])[0])
-        if start < at.start() and end > at.end() and free(start, end):
-            places.append((start, end, 0))
+    breaks = [-1, *(m.start() for m in re.finditer(r"[\s@]", text)), len(text)]
+    for before, at, after in zip(breaks, breaks[1:], breaks[2:]):
+        if text[at] == "@" and before + 1 < at and at + 1 < after and free(before + 1, after):
+            places.append((before + 1, after, 0))
     found = []
     for start, end, label in sorted(places):
         part = text[start:end]

@@ -257,3 +257,31 @@ def test_repeated_vectors_do_not_crowd_out_neighbours(spark):
     vectors = spark.createDataFrame(rows + [rows[1]] * 30, "vec_id bigint, embedding array<double>")
     found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id = 0")).orderBy("rank").collect()
     assert [r.vec_id for r in found] == list(range(1, 11))
+
+
+@pytest.mark.parametrize("size", [1, 6, 12])
+def test_small_tables_give_all_neighbours(spark, size):
+    rows = np.random.default_rng(size).normal(size=(size, 8)).tolist()
+    vectors = spark.createDataFrame(list(enumerate(rows)), "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest_neighbours(vectors, vectors).orderBy("query_id", "rank").collect()
+    expected = []
+    for i, query in enumerate(rows):
+        away = sorted((float(np.sqrt(((np.array(v) - np.array(query)) ** 2).sum())), j) for j, v in enumerate(rows) if j != i)
+        expected += [(i, rank, j) for rank, (_, j) in enumerate(away[:10], 1)]
+    assert [(r.query_id, r["rank"], r.vec_id) for r in found] == expected
+
+
+def test_whole_words_decide_the_language():
+    model = language.LanguageModel({"a": {"lorema": 5, "ipsuma": 5}, "b": {"dolorb": 5, "sitb": 5}})
+    assert model.reader().predict("lorema" * 20 + "dolorb" * 7)[0] == "a"
+    assert model.reader().predict("dolorb" * 20 + "lorema" * 7)[0] == "b"
+    assert model.reader().predict("½ ² ① Ⅷ 12_3") == ("und", 0.0)
+    assert language.word_counts("½Ab² ab Ⅷ") == {"ab": 2}
+
+
+def test_repeated_addresses_are_found_whatever_their_length():
+    # Addresses made up for the test.
+    long = "x" * 80
+    text = f"{long}@mail.example or {long}@mail and @ a@ @b"
+    places = [(n.start, n.end, n.label) for n in personal_data.candidates(text, personal_data.patterns(text))]
+    assert places == [(0, 93, 1), (97, 182, 0)]
