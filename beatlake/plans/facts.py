@@ -15,7 +15,7 @@ from beatlake.jobs.gold import read_fact, seed_fact
 from beatlake.jobs.increment import Lake, recompute_facts
 from beatlake.jobs.refine import refine_topic
 from beatlake.jobs.runlog import RunLog
-from beatlake.operators import dimensions, facts, ranking
+from beatlake.operators import dimensions, facts, plays, ranking
 from beatlake.operators.ingest import bronze_rows
 from beatlake.plans.common import RUN_CLOCK, SALT, classified, events
 from beatlake.sinks.tables import new_run_dir
@@ -147,10 +147,32 @@ def trending_songs(spark: SparkSession, folder: str) -> DataFrame:
     listens = events(spark, folder, LISTENS, SONG_FIELDS + ["duration"])
     dim = read_widened(spark, folder, "dim_song_prior", DIM_SONG_SCHEMA)
     ranked = ranking.rank_songs(facts.song_plays(listens), k=10)
-    missing = ranked.select("song_id").distinct().join(dim.select("song_id"), "song_id", "left_anti")
+    return ranking.name_ranked(ranked, _names(listens, dim, ranked.select("song_id")))
+
+
+def _names(listens: DataFrame, dim: DataFrame, songs: DataFrame) -> DataFrame:
+    """Names of the dimension's songs, and of those ``songs`` that it lacks from their first play."""
+    missing = songs.distinct().join(dim.select("song_id"), "song_id", "left_anti")
     keyed = listens.withColumn("song_id", song_id(F.col("artist"), F.col("song")))
     first_plays = dimensions.song_catalog(keyed.join(missing, "song_id", "left_semi").drop("song_id"))
-    return ranking.name_ranked(ranked, ranking.song_names(dim, first_plays))
+    return ranking.song_names(dim, first_plays)
+
+
+def up_next_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """For each song, the ten songs that listeners most often play right after it."""
+    listens = events(spark, folder, LISTENS, ["userId", "sessionId", *SONG_FIELDS, "duration"])
+    dim = read_widened(spark, folder, "dim_song_prior", DIM_SONG_SCHEMA)
+    ranked = plays.rank_next(plays.transitions(listens), k=10)
+    names = _names(listens, dim, ranked.select(F.col("next_song_id").alias("song_id")))
+    names = names.select(F.col("song_id").alias("next_song_id"), F.col("song_name").alias("next_song_name"), F.col("artist_name").alias("next_artist_name"))
+    return ranked.join(names, "next_song_id", "left").select(
+        "song_id", F.col("rank").cast("int").alias("rank"), "next_song_id", "next_song_name", "next_artist_name", "transitions", "share_pct")
+
+
+def play_reconciliation_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays per hour that only one of the two topics reports."""
+    fields = ["userId", "sessionId", "ts"]
+    return plays.reconcile_plays(events(spark, folder, LISTENS, fields), events(spark, folder, PAGE_VIEWS, [*fields, "page"]))
 
 
 def song_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
