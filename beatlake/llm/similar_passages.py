@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,8 @@ PASSAGE, HASHES = 50, 3
 SHINGLES = PASSAGE - WORDS_PER_SHINGLE + 1
 #: Windows with the same lowest shingle that a task holds at most, halved: more are compared block by block.
 BLOCK = 1_000
+#: Earlier windows that a window is compared with at first; each further step takes four times as many.
+FIRST = 16
 
 
 def compact_windows(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -144,41 +147,70 @@ def _reach(held: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]
     return starts.argmax(axis=1), np.where(ends.any(axis=1), end, 0)
 
 
+def _comparable(values: np.ndarray, sizes: np.ndarray, repeats: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """(windows, values): which windows can be similar to another one, and which values two of those hold.
+
+    Two similar passages of least length share a least number of shingles. A window that has
+    fewer in common with all others together is left out, until every window left has enough.
+    """
+    window = np.repeat(np.arange(len(sizes)), sizes)
+    least = similarity * (2 * SHINGLES - repeats - repeats.max()) / (1 + similarity) - 1e-9
+    kept = np.ones(len(sizes), bool)
+    while True:
+        held = kept[window]
+        held &= np.bincount(values[held], minlength=len(values))[values] > 1
+        able = kept & (np.bincount(window[held], minlength=len(sizes)) >= np.maximum(least, 1))
+        if able.sum() == kept.sum():
+            return kept, held
+        kept = able
+
+
 def _compare(similarity: float):
-    """Compare each window with all earlier ones of its group that can add to what is found in it."""
+    """Compare each window with the earlier ones of its group, in order, until nothing can be added to what is found in it."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[tuple[int, int, int, int]] = []
         for group in groups(batches, "part"):
-            ids, firsts, blocks = (group[c].to_numpy() for c in ("id", "first", "block"))
-            tokens = [np.frombuffer(t, np.uint32) for t in group["tokens"].to_pylist()]
-            sizes = np.array(list(map(len, tokens)))
-            starts = np.cumsum(sizes) - sizes
-            repeats = sizes - np.array([len(set(t.tolist())) for t in tokens])
-            distinct, values = np.unique(np.concatenate(tokens), return_inverse=True)
-            two = (blocks != blocks[0]).any()
-            place = np.full(len(distinct), -1, np.int16)
+            raw, sizes = group["tokens"].to_pylist(), pc.binary_length(group["tokens"]).to_numpy() // 4
+            distinct, values = np.unique(np.frombuffer(b"".join(raw), np.uint32), return_inverse=True)
+            window = np.repeat(np.arange(len(sizes)), sizes)
+            repeats = sizes - np.bincount(np.unique(window * len(distinct) + values) // len(distinct), minlength=len(sizes))
+            kept, held = _comparable(values, sizes, repeats, similarity)
+            if not kept.any():
+                continue
+            ids, firsts, blocks = (group[c].to_numpy()[kept] for c in ("id", "first", "block"))
+            tokens = [np.frombuffer(raw[i], np.uint32) for i in np.flatnonzero(kept)]
+            owns = [values[start : start + size] for start, size in zip((np.cumsum(sizes) - sizes)[kept], sizes[kept])]
+            # From here on, earlier windows stand for themselves by the values that others hold too.
+            repeats, sizes, values = repeats[kept], np.bincount(window[held], minlength=len(sizes))[kept], values[held]
+            starts = np.append(0, np.cumsum(sizes))
+            place, two = np.full(len(distinct), -1, np.int16), (blocks != blocks[0]).any()
             for later in range(1, len(ids)):
-                own = values[starts[later] : starts[later] + sizes[later]]
+                own = owns[later]
                 place[own] = np.arange(len(own))
-                found = place[values[: starts[later]]]
-                shared = np.add.reduceat(found >= 0, starts[:later], dtype=np.int32)
-                # Two passages of least length share that many at least; repeated shingles make sets smaller.
-                near = shared * (1 + similarity) >= similarity * (2 * SHINGLES - repeats[later] - repeats[:later]) - 1e-9
-                near &= (ids[:later] != ids[later]) | (firsts[:later] != firsts[later])
-                if two:
-                    near &= blocks[:later] != blocks[later]
-                near = np.flatnonzero(near)
-                if len(near):
+                start, end, tried, done, step = len(own), 0, set(), 0, FIRST
+                while done < later and (start > 0 or end < len(own)):
+                    some = slice(done, min(done + step, later))
+                    done, step = some.stop, 4 * step
+                    found = place[values[starts[some.start] : starts[some.stop]]]
+                    shared = np.add.reduceat(found >= 0, starts[some] - starts[some.start], dtype=np.int32)
+                    # Two passages of least length share that many at least; repeated shingles make sets smaller.
+                    near = shared * (1 + similarity) >= similarity * (2 * SHINGLES - repeats[later] - repeats[some]) - 1e-9
+                    near &= (ids[some] != ids[later]) | (firsts[some] != firsts[later])
+                    if two:
+                        near &= blocks[some] != blocks[later]
+                    if not near.any():
+                        continue
                     if repeats[later]:
-                        low, high = np.zeros(len(near), np.int64), np.full(len(near), len(own))
+                        low, high = np.zeros(near.sum(), np.int64), np.full(near.sum(), len(own))
                     else:
-                        held = np.zeros((len(near), len(own) + 1), np.float32)
-                        for row, other in enumerate(near):
-                            held[row, found[starts[other] : starts[other] + sizes[other]]] = 1
-                        low, high = _reach(held[:, :-1], similarity)
-                    start, end, tried = len(own), 0, set()
-                    todo = np.flatnonzero(high > 0)
+                        row = np.repeat(np.where(near, np.cumsum(near) - 1, -1), sizes[some])
+                        both = (row >= 0) & (found >= 0)
+                        holds = np.zeros((near.sum(), len(own)), np.float32)
+                        holds[row[both], found[both]] = 1
+                        low, high = _reach(holds, similarity)
+                    near = some.start + np.flatnonzero(near)
+                    todo = np.flatnonzero((high > 0) & ((low < start) | (high > end)))
                     while len(todo):
                         earlier = near[todo[0]]
                         if part := similar_part(tokens[later], tokens[earlier], similarity, tried):
@@ -231,7 +263,7 @@ def similar_passages(documents: DataFrame, key: str = "doc_id", text: str = "tex
     contexts = texts.join(asked, "id").mapInArrow(lambda rows: _gathered(_contexts(rows)), "gram bigint, id bigint, first bigint, place smallint, tokens binary")
     large = stored(settled.where(F.col("kind") == OPEN).groupBy("gram").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 1"))
     blocks = F.coalesce("blocks", F.lit(1))
-    dealt = contexts.join(F.broadcast(large), "gram", "left").withColumn("block", F.pmod(F.xxhash64("id", "first"), blocks).cast("int"))
+    dealt = contexts.join(large, "gram", "left").withColumn("block", F.pmod(F.xxhash64("id", "first"), blocks).cast("int"))
     dealt = dealt.select("gram", "id", "first", "tokens", "block", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
     parts = dealt.select(F.xxhash64("gram", F.least("block", "other"), F.greatest("block", "other")).alias("part"), "id", "first", "block", "tokens")
     near = parts.repartition("part").sortWithinPartitions("part", "id", "first").mapInArrow(_compare(similarity), "id bigint, start bigint, end bigint, source bigint")
