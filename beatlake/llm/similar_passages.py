@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -81,17 +82,25 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"gram": rows["gram"], "id": pa.array([id] * len(rows), pa.int64()), "first": rows["first"], "place": rows["place"], "tokens": pa.array(parts, pa.binary())})
 
 
+@cache
+def _parts(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of all passages in a window."""
+    return np.triu_indices(length + 1, SHINGLES)
+
+
+def _part_sets(part: np.ndarray, distinct: int) -> np.ndarray:
+    """Which of the values 0 up to `distinct` each passage in a window holds."""
+    counts = np.zeros((len(part) + 1, distinct), np.int16)
+    counts[np.arange(len(part)) + 1, part] = 1
+    counts = counts.cumsum(axis=0, dtype=np.int16)
+    start, end = _parts(len(part))
+    return (counts[end] > counts[start]).astype(np.float32)
+
+
 def _any_parts(a: np.ndarray, b: np.ndarray, similarity: float) -> tuple[int, int] | None:
     """What `similar_part` returns, by comparing all parts of a with all parts of b."""
     distinct, values = np.unique(np.concatenate([a, b]), return_inverse=True)
-    held = []
-    for part in (values[: len(a)], values[len(a) :]):
-        counts = np.zeros((len(part) + 1, len(distinct)), np.int16)
-        counts[np.arange(len(part)) + 1, part] = 1
-        counts = counts.cumsum(axis=0)
-        start, end = np.triu_indices(len(part) + 1, SHINGLES)
-        held.append((start, end, (counts[end] > counts[start]).astype(np.float32)))
-    (start, end, ours), (_, _, theirs) = held
+    (start, end), ours, theirs = _parts(len(a)), _part_sets(values[: len(a)], len(distinct)), _part_sets(values[len(a) :], len(distinct))
     shared, size, weight = ours @ theirs.T, ours.sum(1)[:, None], (1 + similarity) / similarity
     tight = (theirs[:, values[start]] * theirs[:, values[end - 1]]).T > 0
     tight |= (shared * weight / 2 >= size - 1e-3) | (end - start == SHINGLES)[:, None]
@@ -147,14 +156,25 @@ def _reach(held: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]
     return starts.argmax(axis=1), np.where(ends.any(axis=1), end, 0)
 
 
+def _reach_of_sets(held: np.ndarray, least: np.ndarray, sets: np.ndarray, length: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """What `_reach` returns, for a window that repeats shingles: held tells which distinct ones others hold.
+
+    `sets` are those of the window's passages, and `least` is the smallest set of a passage in each other window.
+    """
+    (start, end), shared, size = _parts(length), held @ sets.T, sets.sum(1)
+    alike = (shared >= similarity * size - 1e-3) & (shared * (1 + similarity) >= similarity * (size + least[:, None]) - 1e-3)
+    return np.where(alike, start, length).min(axis=1), np.where(alike, end, 0).max(axis=1)
+
+
 def _comparable(values: np.ndarray, sizes: np.ndarray, repeats: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """(windows, values): which windows can be similar to another one, and which values two of those hold.
+    """(windows, values): which windows can be similar to another one, and which values of their sets two of those hold.
 
     Two similar passages of least length share a least number of shingles. A window that has
     fewer in common with all others together is left out, until every window left has enough.
     """
     window = np.repeat(np.arange(len(sizes)), sizes)
-    least = similarity * (2 * SHINGLES - repeats - repeats.max()) / (1 + similarity) - 1e-9
+    smallest = np.maximum(SHINGLES - repeats, 1)
+    least = similarity * (smallest + smallest.min()) / (1 + similarity) - 1e-9
     kept = np.ones(len(sizes), bool)
     while True:
         held = kept[window]
@@ -173,21 +193,28 @@ def _compare(similarity: float):
         for group in groups(batches, "part"):
             raw, sizes = group["tokens"].to_pylist(), pc.binary_length(group["tokens"]).to_numpy() // 4
             distinct, values = np.unique(np.frombuffer(b"".join(raw), np.uint32), return_inverse=True)
-            window = np.repeat(np.arange(len(sizes)), sizes)
-            repeats = sizes - np.bincount(np.unique(window * len(distinct) + values) // len(distinct), minlength=len(sizes))
-            kept, held = _comparable(values, sizes, repeats, similarity)
+            window, once = np.divmod(np.unique(np.repeat(np.arange(len(sizes)), sizes) * len(distinct) + values), len(distinct))
+            sets = np.bincount(window, minlength=len(sizes))
+            repeats = sizes - sets
+            kept, held = _comparable(once, sets, repeats, similarity)
             if not kept.any():
                 continue
             ids, firsts, blocks = (group[c].to_numpy()[kept] for c in ("id", "first", "block"))
             tokens = [np.frombuffer(raw[i], np.uint32) for i in np.flatnonzero(kept)]
             owns = [values[start : start + size] for start, size in zip((np.cumsum(sizes) - sizes)[kept], sizes[kept])]
-            # From here on, earlier windows stand for themselves by the values that others hold too.
-            repeats, sizes, values = repeats[kept], np.bincount(window[held], minlength=len(sizes))[kept], values[held]
+            # From here on, an earlier window is the set of its values that others hold too.
+            repeats, sizes, values = repeats[kept], np.bincount(window[held], minlength=len(sizes))[kept], once[held]
+            least = np.maximum(SHINGLES - repeats, 1)
             starts = np.append(0, np.cumsum(sizes))
             place, two = np.full(len(distinct), -1, np.int16), (blocks != blocks[0]).any()
             for later in range(1, len(ids)):
                 own = owns[later]
-                place[own] = np.arange(len(own))
+                if repeats[later]:
+                    of_own, columns = np.unique(own, return_inverse=True)
+                    sets = _part_sets(columns, len(of_own))
+                else:
+                    of_own = columns = np.arange(len(own))
+                place[own] = columns
                 start, end, tried, done, step = len(own), 0, set(), 0, FIRST
                 while done < later and (start > 0 or end < len(own)):
                     some = slice(done, min(done + step, later))
@@ -195,20 +222,17 @@ def _compare(similarity: float):
                     found = place[values[starts[some.start] : starts[some.stop]]]
                     shared = np.add.reduceat(found >= 0, starts[some] - starts[some.start], dtype=np.int32)
                     # Two passages of least length share that many at least; repeated shingles make sets smaller.
-                    near = shared * (1 + similarity) >= similarity * (2 * SHINGLES - repeats[later] - repeats[some]) - 1e-9
+                    near = shared * (1 + similarity) >= similarity * (least[later] + least[some]) - 1e-9
                     near &= (ids[some] != ids[later]) | (firsts[some] != firsts[later])
                     if two:
                         near &= blocks[some] != blocks[later]
                     if not near.any():
                         continue
-                    if repeats[later]:
-                        low, high = np.zeros(near.sum(), np.int64), np.full(near.sum(), len(own))
-                    else:
-                        row = np.repeat(np.where(near, np.cumsum(near) - 1, -1), sizes[some])
-                        both = (row >= 0) & (found >= 0)
-                        holds = np.zeros((near.sum(), len(own)), np.float32)
-                        holds[row[both], found[both]] = 1
-                        low, high = _reach(holds, similarity)
+                    row = np.repeat(np.where(near, np.cumsum(near) - 1, -1), sizes[some])
+                    both = (row >= 0) & (found >= 0)
+                    holds = np.zeros((near.sum(), len(of_own)), np.float32)
+                    holds[row[both], found[both]] = 1
+                    low, high = _reach_of_sets(holds, least[some][near], sets, len(own), similarity) if repeats[later] else _reach(holds, similarity)
                     near = some.start + np.flatnonzero(near)
                     todo = np.flatnonzero((high > 0) & ((low < start) | (high > end)))
                     while len(todo):
