@@ -209,7 +209,8 @@ def _compare(similarity: float):
             place, two = np.full(len(distinct), -1, np.int16), (blocks != blocks[0]).any()
             for later in range(1, len(ids)):
                 own = owns[later]
-                if repeats[later]:
+                single = len(own) == SHINGLES
+                if repeats[later] and not single:
                     of_own, columns = np.unique(own, return_inverse=True)
                     sets = _part_sets(columns, len(of_own))
                 else:
@@ -228,16 +229,22 @@ def _compare(similarity: float):
                         near &= blocks[some] != blocks[later]
                     if not near.any():
                         continue
-                    row = np.repeat(np.where(near, np.cumsum(near) - 1, -1), sizes[some])
-                    both = (row >= 0) & (found >= 0)
-                    holds = np.zeros((near.sum(), len(of_own)), np.float32)
-                    holds[row[both], found[both]] = 1
-                    low, high = _reach_of_sets(holds, least[some][near], sets, len(own), similarity) if repeats[later] else _reach(holds, similarity)
+                    if single:
+                        # The window is one passage, and its set size is exact.
+                        low, high = np.zeros(near.sum(), np.int64), np.where(shared[near] >= similarity * least[later] - 1e-9, SHINGLES, 0)
+                    else:
+                        row = np.repeat(np.where(near, np.cumsum(near) - 1, -1), sizes[some])
+                        both = (row >= 0) & (found >= 0)
+                        holds = np.zeros((near.sum(), len(of_own)), np.float32)
+                        holds[row[both], found[both]] = 1
+                        low, high = _reach_of_sets(holds, least[some][near], sets, len(own), similarity) if repeats[later] else _reach(holds, similarity)
                     near = some.start + np.flatnonzero(near)
                     todo = np.flatnonzero((high > 0) & ((low < start) | (high > end)))
                     while len(todo):
                         earlier = near[todo[0]]
-                        if part := similar_part(tokens[later], tokens[earlier], similarity, tried):
+                        # Two windows of one passage each have been compared as sets already.
+                        part = (0, SHINGLES) if single and len(owns[earlier]) == SHINGLES else similar_part(tokens[later], tokens[earlier], similarity, tried)
+                        if part:
                             out.append((ids[later], firsts[later] + part[0], firsts[later] + part[1], ids[earlier]))
                             start, end = min(start, part[0]), max(end, part[1])
                         todo = todo[1:]
