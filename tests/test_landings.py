@@ -7,18 +7,19 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from beatlake.functions.payload import ALL_TOPICS, ENVELOPE_SCHEMA, LISTENS, PAGE_VIEWS
+from beatlake.functions.payload import ALL_TOPICS, ENVELOPE_SCHEMA, LISTENS, PAGE_VIEWS, classify
 from beatlake.jobs import refine as refine_job
 from beatlake.jobs.increment import Lake
 from beatlake.jobs.refine import BatchProgress, read_vault, refine_landings
 from beatlake.jobs.runlog import RunLog
 from beatlake.jobs.schedule import run_schedule
+from beatlake.plans import facts as fact_plans
 from beatlake.plans import live
 from beatlake.plans.bronze import widen_page_views
 from beatlake.sinks.catalog import PublishedTable, add_columns, create_namespaces, publish
 from beatlake.sinks.tables import new_run_dir
 from beatlake.sources.topics import table_path
-from beatlake.streaming.ingest import PARTITIONS, bronze_schema, read_batches, write_batch
+from beatlake.streaming.ingest import PARTITIONS, bronze_schema, read_batches, read_bronze, read_dead_letters, write_batch
 
 NOON = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
 
@@ -148,3 +149,8 @@ def test_records_behind_the_watermark_are_dropped_and_reported(spark):
     assert windows.where("active_user > 1").count() > 0
     report = live.late_kpi_entries(spark, landed).collect()
     assert {r.batch_id: r.late_entries > 0 for r in report if r.records} == {0: False, 1: False, 2: False, 3: True, 4: False}
+
+
+def test_a_delivery_is_checked_once_however_many_fields_are_read(spark, capsys):
+    classify(deliveries(spark, [(0, 0, 0, listen(1))]), LISTENS).where("_valid").select("_payload.song", "_payload.artist", "_payload.userId").explain()
+    assert capsys.readouterr().out.count("isValid()") == 1
