@@ -154,3 +154,11 @@ def test_records_behind_the_watermark_are_dropped_and_reported(spark):
 def test_a_delivery_is_checked_once_however_many_fields_are_read(spark, capsys):
     classify(deliveries(spark, [(0, 0, 0, listen(1))]), LISTENS).where("_valid").select("_payload.song", "_payload.artist", "_payload.userId").explain()
     assert capsys.readouterr().out.count("isValid()") == 1
+
+
+def test_one_large_partition_is_parsed_by_many_tasks(spark):
+    paths = Lake(new_run_dir(spark, "test-dealt")).ingest_paths(LISTENS)
+    write_batch(deliveries(spark, [(0, offset, 0, listen(offset)) for offset in range(200)] + [(0, 200, 0, "{")]).coalesce(1), 0, LISTENS, paths)
+    assert len(glob.glob(f"{paths.bronze}/*/*/*.parquet")) > 4
+    assert read_bronze(spark, paths.bronze, LISTENS).count() == 200
+    assert [r.raw_value for r in read_dead_letters(spark, paths.dead_letters).collect()] == ["{"]
