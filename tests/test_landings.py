@@ -162,3 +162,10 @@ def test_one_large_partition_is_parsed_by_many_tasks(spark):
     assert len(glob.glob(f"{paths.bronze}/*/*/*.parquet")) > 4
     assert read_bronze(spark, paths.bronze, LISTENS).count() == 200
     assert [r.raw_value for r in read_dead_letters(spark, paths.dead_letters).collect()] == ["{"]
+
+
+def test_live_kpis_count_listens_of_all_files(spark):
+    landed = new_run_dir(spark, "test-files")
+    for user in (1, 2, 3):
+        deliveries(spark, [(0, user, 0, listen(user)), (0, 10 + user, 60, listen(user, 60))]).coalesce(1).write.mode("append").parquet(table_path(landed, LISTENS.table))
+    assert {r.active_user for r in live.live_listen_kpis(spark, landed).collect()} == {3}
