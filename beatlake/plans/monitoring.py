@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatlake.functions.payload import ALL_TOPICS, CONSUMED, LISTENS, LOGINS, PAGE_VIEWS, STATUS_CHANGES
+from beatlake.functions.payload import ALL_TOPICS, CONSUMED, LISTENS, LOGINS, PAGE_VIEWS, STATUS_CHANGES, Topic
 from beatlake.operators import dead_letters, monitoring, runlog
 from beatlake.plans.bronze import ingest
 from beatlake.plans.common import classified, events
@@ -72,12 +72,15 @@ def refine_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
-    """By how many offsets the ingest stream trailed each consumed topic after each of its micro-batches of one landed file."""
+def consumer_lag(spark: SparkSession, folder: str, files: dict[Topic, int] | None = None) -> DataFrame:
+    """By how many offsets the ingest stream trailed each consumed topic after each of its micro-batches.
+
+    A micro-batch holds so many landed ``files`` of a topic, one by default.
+    """
     run_dir = new_run_dir(spark, "lag")
     parts = []
     for topic in CONSUMED:
-        paths = ingest(spark, folder, topic, run_dir, {"maxFilesPerTrigger": "1"})
+        paths = ingest(spark, folder, topic, run_dir, {"maxFilesPerTrigger": str((files or {}).get(topic, 1))})
         parts.append(monitoring.consumer_lag(read_topic(spark, folder, topic), read_manifest(spark, paths), topic.name))
     return reduce(DataFrame.union, parts)
 
