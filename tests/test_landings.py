@@ -169,3 +169,13 @@ def test_live_kpis_count_listens_of_all_files(spark):
     for user in (1, 2, 3):
         deliveries(spark, [(0, user, 0, listen(user)), (0, 10 + user, 60, listen(user, 60))]).coalesce(1).write.mode("append").parquet(table_path(landed, LISTENS.table))
     assert {r.active_user for r in live.live_listen_kpis(spark, landed).collect()} == {3}
+
+
+def test_repeated_runs_parse_each_delivery_once(spark, monkeypatch):
+    folder, landed = new_run_dir(spark, "test-repeated"), []
+    for topic in (LISTENS, PAGE_VIEWS):
+        deliveries(spark, [(p, 0, p, listen(p)) for p in range(4)]).write.parquet(table_path(folder, topic.table))
+    monkeypatch.setattr(fact_plans, "write_batch", lambda rows, *args: landed.append(rows.count()) or write_batch(rows, *args))
+    totals = fact_plans.gold_facts_repeated_runs(spark, folder).collect()
+    assert landed == [2, 2, 2, 2]
+    assert [(r.active_users, r.play_count) for r in totals] == [(4, 4)]
