@@ -6,6 +6,7 @@ import re
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -160,6 +161,42 @@ def test_similar_parts_equal_a_comparison_of_all_parts():
     assert 10 < found
 
 
+def windows_of_one_part(shingles):
+    count = len(shingles)
+    return pa.RecordBatch.from_pydict({
+        "part": pa.array([7] * count, pa.int64()), "id": pa.array(range(count), pa.int64()), "first": pa.array([10] * count, pa.int64()),
+        "block": pa.array([0] * count, pa.int32()), "tokens": pa.array([w.astype(np.uint32).tobytes() for w in shingles], pa.binary()),
+    })
+
+
+def test_windows_compared_in_bulk_equal_a_comparison_pair_by_pair():
+    rng, shingles = np.random.default_rng(8), []
+    for i in range(60):
+        window = np.arange(91) + 1000 * (i % 3)
+        changed = rng.integers(0, 91, rng.integers(0, 16))
+        window[changed] = rng.integers(5000, 5000 + 20 * (1 + i % 2), len(changed))
+        begin = rng.integers(0, 30)
+        shingles.append(window[begin : begin + rng.integers(46, 62)])
+    found = {}
+    for batch in similar_passages._compare(0.75)(iter([windows_of_one_part(shingles)])):
+        found |= {r["id"]: (r["start"] - 10, r["end"] - 10, r["source"]) for r in batch.to_pylist()}
+    expected = {}
+    for i, own in enumerate(shingles):
+        parts = [(*part, j) for j in range(i) if (part := similar_passages._any_parts(own, shingles[j], 0.75))]
+        if parts:
+            expected[i] = tuple(f(column) for f, column in zip((min, max, min), zip(*parts)))
+    assert found == expected and 10 < len(found) < 60
+
+
+def test_windows_of_edited_copies_are_not_compared_one_by_one(monkeypatch):
+    single, compared = similar_passages.similar_part, []
+    monkeypatch.setattr(similar_passages, "similar_part", lambda a, b, *rest: compared.append(1) or single(a, b, *rest))
+    shingles = [np.where(np.arange(60) // 5 == i % 12, 1000 + 60 * i + np.arange(60), np.arange(60)) for i in range(200)]
+    batches = list(similar_passages._compare(0.75)(iter([windows_of_one_part(shingles)])))
+    assert {id for batch in batches for id in batch["id"].to_pylist()} == set(range(1, 200))
+    assert not compared
+
+
 def test_passage_with_words_inserted_is_similar(spark):
     words = prose(11, 54).split()
     texts = [" ".join(words), " ".join(words[:27] + prose(12, 6).split() + words[27:])]
