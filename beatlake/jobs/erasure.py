@@ -49,7 +49,8 @@ def erase_from_table(
     removed = sum(r.n for r in affected)
     keys = spark.createDataFrame([tuple(r[c] for c in partition_cols) for r in affected],
                                  table.select(*partition_cols).schema)
-    kept = flagged.join(keys, partition_cols, "left_semi").where(~F.col("_doomed"))
+    # Sorted by partition, the rows of a whole day would meet in one task.
+    kept = flagged.join(F.broadcast(keys), partition_cols, "left_semi").where(~F.col("_doomed"))
     kept = kept.select(*table.columns).checkpoint(eager=True)
     still = {tuple(r) for r in kept.select(*partition_cols).distinct().collect()}
     overwrite_partitions(kept, path, partition_cols)

@@ -85,6 +85,16 @@ def test_erasure_removes_only_requested_rows(spark, folder):
     assert rows_of(after) == kept_before
 
 
+def test_erasure_from_one_large_partition_is_written_by_many_tasks(spark):
+    path = os.path.join(new_run_dir(spark, "test-erase-spread"), "table")
+    rows = spark.range(4_000).select(F.col("id").alias("userId"), F.lit(1).alias("day"))
+    rows.repartition(4).write.partitionBy("day").parquet(path)
+    assert erase_from_table(spark, path, ["day"], spark.range(3).withColumnRenamed("id", "userId"), ["userId"]) == 3
+    left = spark.read.parquet(path)
+    assert left.count() == 3_997
+    assert left.select(F.input_file_name()).distinct().count() == 4
+
+
 def test_forget_users_report_matches_layers(spark, folder):
     import re
 
