@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from beatlake.functions.payload import CONSUMED, LOGINS, STATUS_CHANGES, Topic
 from beatlake.jobs.erasure import erase_from_table
 from beatlake.jobs.refine import SILVER_DATE, read_vault, refine_topic
-from beatlake.jobs.runlog import RunLog
+from beatlake.jobs.runlog import RunLog, run_together
 from beatlake.operators import erasure
 from beatlake.operators.ingest import bronze_rows, dead_letters
 from beatlake.plans.bronze import ingest
@@ -33,14 +33,17 @@ class Layers:
 def build_layers(spark: SparkSession, folder: str, run_dir: str) -> Layers:
     """Ingest and refine the consumed topics into a run folder."""
     log = RunLog(spark, os.path.join(run_dir, "run_history"))
-    layers = Layers({}, os.path.join(run_dir, "silver", "pii_mapping"))
-    for topic in CONSUMED:
+    vault = os.path.join(run_dir, "silver", "pii_mapping")
+
+    def build(topic: Topic) -> tuple[BronzePaths, str]:
         paths = ingest(spark, folder, topic, run_dir)
         silver_path = os.path.join(run_dir, "silver", topic.name)
         refine_topic(spark, topic, read_bronze(spark, paths.bronze, topic), silver_path=silver_path,
-                     vault_path=layers.vault, log=log, salt=SALT, run_id=RUN_ID, as_of=RUN_CLOCK)
-        layers.topics[topic] = paths, silver_path
-    return layers
+                     vault_path=vault, log=log, salt=SALT, run_id=RUN_ID, as_of=RUN_CLOCK)
+        return paths, silver_path
+
+    built = run_together({t.name: partial(build, t) for t in CONSUMED})
+    return Layers({t: built[t.name] for t in CONSUMED}, vault)
 
 
 def report_layers(spark: SparkSession, layers: Layers, users: DataFrame) -> DataFrame:
@@ -55,13 +58,17 @@ def report_layers(spark: SparkSession, layers: Layers, users: DataFrame) -> Data
 def erase_from_layers(spark: SparkSession, layers: Layers, users: DataFrame) -> None:
     """Remove the users from every layer."""
     by_id = users.select(F.col("user_id").alias("userId"))
+
+    def erase_dead_letters(path: str) -> int:
+        doomed = erasure.doomed_dead_letters(read_dead_letters(spark, path), users).checkpoint(eager=True)
+        return erase_from_table(spark, path, [DATE_COL, BATCH_COL], doomed, ["kafka_partition", "kafka_offset"])
+
+    jobs = {layers.vault: partial(erase_from_table, spark, layers.vault, [KEY_BUCKET], by_id, ["userId"])}
     for paths, silver_path in layers.topics.values():
-        erase_from_table(spark, paths.bronze, [DATE_COL, BATCH_COL], by_id, ["userId"])
-        doomed = erasure.doomed_dead_letters(read_dead_letters(spark, paths.dead_letters), users)
-        erase_from_table(spark, paths.dead_letters, [DATE_COL, BATCH_COL], doomed.checkpoint(eager=True),
-                         ["kafka_partition", "kafka_offset"])
-        erase_from_table(spark, silver_path, [SILVER_DATE], users.select("user_pseudo_id"), ["user_pseudo_id"])
-    erase_from_table(spark, layers.vault, [KEY_BUCKET], by_id, ["userId"])
+        jobs[paths.bronze] = partial(erase_from_table, spark, paths.bronze, [DATE_COL, BATCH_COL], by_id, ["userId"])
+        jobs[paths.dead_letters] = partial(erase_dead_letters, paths.dead_letters)
+        jobs[silver_path] = partial(erase_from_table, spark, silver_path, [SILVER_DATE], users.select("user_pseudo_id"), ["user_pseudo_id"])
+    run_together(jobs)
 
 
 def forget_users(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
