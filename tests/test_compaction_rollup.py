@@ -1,6 +1,7 @@
 """Compaction of closed days and platform health over longer periods."""
 
 import datetime as dt
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +46,20 @@ def test_large_days_get_files_of_the_planned_size(spark):
     assert len(compaction.day_files(spark, path)[CLOSED].names) == 3
 
 
+def test_closed_days_are_merged_at_the_same_time(spark, monkeypatch):
+    path, both, copied = table(spark, [DATE_COL]), Barrier(2, timeout=120), compaction._copied
+    rows = rows_of(spark.read.parquet(path))
+
+    def copied_with_another(day, files):
+        both.wait()
+        return copied(day, files)
+
+    monkeypatch.setattr(compaction, "_copied", copied_with_another)
+    assert compaction.compact_days(spark, path, before=dt.date(2026, 3, 4)) == [CLOSED, OPEN]
+    assert [len(files.names) for files in compaction.day_files(spark, path).values()] == [1, 1]
+    assert rows_of(spark.read.parquet(path)) == rows
+
+
 def test_a_stopped_replacement_is_finished_by_the_next_run(spark, monkeypatch):
     path = table(spark, [DATE_COL, BATCH_COL])
     rows = rows_of(spark.read.parquet(path), ["kafka_offset", "text"])
